@@ -64,11 +64,13 @@ def assert_rows_match(actual, expected, ordered=False, tol=1e-9):
     e = [tuple(_norm(v) for v in r) for r in expected]
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     if not ordered:
-        a = sorted(a, key=lambda r: repr(_round(r)))
-        e = sorted(e, key=lambda r: repr(_round(r)))
+        a = sorted(a, key=_sort_key)
+        e = sorted(e, key=_sort_key)
     for i, (x, y) in enumerate(zip(a, e)):
         assert _close(x, y, tol), f"row {i}: {x} != {y}"
 
 
-def _round(r):
-    return tuple(round(v, 6) if isinstance(v, float) else v for v in r)
+def _sort_key(r):
+    """Sort key that keeps near-equal floats together: rounded values first, exact values after."""
+    rounded = tuple(f"{v:.6g}" if isinstance(v, float) else repr(v) for v in r)
+    return rounded, repr(r)
