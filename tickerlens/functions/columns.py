@@ -117,4 +117,4 @@ def print_number(x: Column | str, scale: int = 2) -> Column:
     c = as_column(x)
     fixed = F.format_string(f"%.{scale}f", c)
     text = F.regexp_replace(fixed, r"(\.[0-9]*?[0-9])0+$", "$1")
-    return F.coalesce(text, F.lit("None"))
+    return F.when(c.isNull(), F.lit("None")).otherwise(text)
