@@ -69,12 +69,18 @@ def is_known_sector(sector: Column | str) -> Column:
     return s.isNotNull() & (s != F.lit("")) & (s != F.lit("N/A"))
 
 
+# White space removed from both ends of a landed line: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+OUTER_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_outer_space(text: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks).
 
-    Spark's ``trim`` removes only the space character, so a regex is used.
+    Spark's one-argument ``trim`` removes only the space character, so the
+    characters to strip are listed.
     """
-    return F.regexp_replace(as_column(text), r"^\s+|\s+$", "")
+    return F.trim(as_column(text), F.lit(OUTER_SPACE))
 
 
 def plain_decimal(text: Column | str) -> Column:

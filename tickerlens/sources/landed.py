@@ -28,6 +28,11 @@ DECIMAL_FIELDS = ("open", "close", "adj_close", "low", "high")
 # Line kinds assigned by classify_price_lines.
 HEADER, BLANK, FIELD_COUNT, BAD_VALUE, OK = "header", "blank", "field_count", "bad_value", "ok"
 
+# A price line whose 8 fields all hold valid text: a non-empty ticker, five plain decimals,
+# an integer volume and a yyyy-MM-dd date, any of the last seven possibly empty.
+_DECIMAL = r"(-?[0-9]+(\.[0-9]+)?)?"
+VALID_PRICE_LINE = "^[^,]+," + ",".join([_DECIMAL] * 5) + r",(-?[0-9]+)?,([0-9]{4}-[0-9]{2}-[0-9]{2})?$"
+
 # One CSV field: a quoted field with doubled inner quotes, or an unquoted one without quotes.
 CSV_FIELD = r'"(?:[^"]|"")*"|[^",]*'
 COMPANY_RECORD = "^" + ",".join(f"({CSV_FIELD})" for _ in COMPANY_COLUMNS) + "$"
@@ -37,61 +42,102 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def _split_lines(feed: DataFrame, line_col: str) -> DataFrame:
+    """Trimmed text, field count and the raw text of each of the 8 fields (NULL when absent)."""
+    cols = feed.columns
+    text = feed.select(*cols, strip_outer_space(F.col(line_col)).alias("_text"))
+    split = text.select(*cols, "_text", F.split("_text", ",", -1).alias("_fields"))
+    return split.select(
+        *cols,
+        "_text",
+        F.size("_fields").alias("_n"),
+        *[F.get("_fields", i).alias(f"_raw_{name}") for i, name in enumerate(PRICE_COLUMNS)],
+    )
+
+
+def _kind() -> Column:
+    """Line kind from the split columns.
+
+    A well-formed line matches :data:`VALID_PRICE_LINE` as a whole; beyond
+    the pattern only the volume's range and the date's calendar validity
+    need a parse. Keeping this test compact matters: Spark pushes filters on
+    the kind down to the scan and inlines it there.
+    """
+    volume, date = F.col("_raw_volume"), F.col("_raw_date")
+    bad = (
+        ~F.col("_text").rlike(VALID_PRICE_LINE)
+        | ((volume != F.lit("")) & volume.try_cast("bigint").isNull())
+        | ((date != F.lit("")) & F.try_to_date(date, "yyyy-MM-dd").isNull())
+    )
+    return (
+        F.when(F.col("_text") == F.lit(""), F.lit(BLANK))
+        .when(F.col("_raw_ticker") == F.lit("ticker"), F.lit(HEADER))
+        .when(F.col("_n") != F.lit(PRICE_FIELDS), F.lit(FIELD_COUNT))
+        .when(bad, F.lit(BAD_VALUE))
+        .otherwise(F.lit(OK))
+    )
+
+
+def _typed(split: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The typed price columns of split lines; empty or invalid values are NULL."""
+    parsers = {name: plain_decimal for name in DECIMAL_FIELDS}
+    parsers["volume"] = plain_integer
+    parsers["date"] = strict_date
+    return split.select(
+        *keep,
+        _empty_to_null(F.col("_raw_ticker")).alias("ticker"),
+        *[parse(F.col(f"_raw_{name}")).alias(name) for name, parse in parsers.items()],
+    ).select(*keep, *PRICE_COLUMNS)
+
+
 def classify_price_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed price columns and a ``kind`` to every landed line.
 
     ``kind`` is ``header``, ``blank``, ``field_count`` (not 8 fields),
     ``bad_value`` (empty ticker, or a non-empty field that does not parse)
-    or ``ok``. Parsed columns hold NULL where a value is empty or invalid.
+    or ``ok``. Parsed columns hold NULL where a value is empty or invalid,
+    and on lines without 8 fields.
     """
-    text = strip_outer_space(F.col(line_col))
-    fields = F.split(text, ",", -1)
-    raw = {name: fields[i] for i, name in enumerate(PRICE_COLUMNS)}
-    parsed = {"ticker": _empty_to_null(raw["ticker"])}
-    for name in DECIMAL_FIELDS:
-        parsed[name] = plain_decimal(raw[name])
-    parsed["volume"] = plain_integer(raw["volume"])
-    parsed["date"] = strict_date(raw["date"])
-    failed = [
-        (raw[name] != F.lit("")) & parsed[name].isNull() for name in PRICE_COLUMNS if name != "ticker"
-    ]
-    bad = parsed["ticker"].isNull()
-    for f in failed:
-        bad = bad | f
-    kind = (
-        F.when(text == F.lit(""), F.lit(BLANK))
-        .when(fields[0] == F.lit("ticker"), F.lit(HEADER))
-        .when(F.size(fields) != F.lit(PRICE_FIELDS), F.lit(FIELD_COUNT))
-        .when(bad, F.lit(BAD_VALUE))
-        .otherwise(F.lit(OK))
+    split = _split_lines(feed, line_col).withColumn("kind", _kind())
+    well_formed = F.col("_n") == F.lit(PRICE_FIELDS)
+    typed = _typed(split, (*feed.columns, "kind", "_n"))
+    return typed.select(
+        *feed.columns, *[F.when(well_formed, F.col(c)).alias(c) for c in PRICE_COLUMNS], "kind"
     )
-    well_formed = F.size(fields) == F.lit(PRICE_FIELDS)
-    typed = [F.when(well_formed, parsed[name]).alias(name) for name in PRICE_COLUMNS]
-    return feed.select("*", *typed, kind.alias("kind"))
 
 
-def parse_price_lines(feed: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+def parse_price_lines(
+    feed: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"), line_col: str = "line"
+) -> DataFrame:
     """Typed price rows of every 8-field, non-header line; invalid values are NULL.
 
     ``keep`` names the line columns carried in front of the price columns.
     """
-    rows = classify_price_lines(feed).where(F.col("kind").isin(OK, BAD_VALUE))
-    return rows.select(*keep, *PRICE_COLUMNS)
+    split = _split_lines(feed, line_col)
+    loadable = split.where(
+        (F.col("_text") != F.lit(""))
+        & (F.col("_raw_ticker") != F.lit("ticker"))
+        & (F.col("_n") == F.lit(PRICE_FIELDS))
+    )
+    return _typed(loadable, keep)
 
 
-def quarantine_price_lines(feed: DataFrame) -> DataFrame:
+def quarantine_price_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that cannot be loaded, with the reason: ``blank``, ``field_count`` or ``bad_value``.
 
     Headers are neither loaded nor listed. The line text is kept untrimmed.
     """
-    rows = classify_price_lines(feed).where(F.col("kind").isin(BLANK, FIELD_COUNT, BAD_VALUE))
-    return rows.select("seq", "file_name", "line_no", "line", F.col("kind").alias("reason"))
+    split = _split_lines(feed, line_col).withColumn("reason", _kind())
+    failed = split.where(F.col("reason").isin(BLANK, FIELD_COUNT, BAD_VALUE))
+    return failed.select("seq", "file_name", "line_no", line_col, "reason")
 
 
-def loadable_price_lines(feed: DataFrame, keep: tuple[str, ...] = ("seq", "file_name", "line_no")) -> DataFrame:
+def loadable_price_lines(
+    feed: DataFrame, keep: tuple[str, ...] = ("seq", "file_name", "line_no"), line_col: str = "line"
+) -> DataFrame:
     """Price rows of the lines that pass every check (the complement of the quarantine)."""
-    rows = classify_price_lines(feed).where(F.col("kind") == F.lit(OK))
-    return rows.select(*keep, *PRICE_COLUMNS)
+    split = _split_lines(feed, line_col).withColumn("kind", _kind())
+    return _typed(split.where(F.col("kind") == F.lit(OK)), keep)
 
 
 def resent_lines(feed: DataFrame) -> DataFrame:
