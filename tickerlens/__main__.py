@@ -16,6 +16,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from tickerlens.plans import jobs
 from tickerlens.session import build_session
 
@@ -46,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(f"tickerlens-{args.job}")
     if args.job == "ticker-summary":
         jobs.ticker_summary_job(spark, args.input, args.output, args.format)
@@ -59,7 +62,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.feed_ticker_summary_job(spark, args.input, args.output)
     elif args.job == "tuple-dump":
         jobs.tuple_dump_to_csv_job(spark, args.input, args.output)
-    spark.stop()
+    if not already_running:
+        spark.stop()
     return 0
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import pct_change, round_to
 from tickerlens.operators.filters import filter_years, known_sectors, usable_rows
 from tickerlens.operators.periods import period_stats
+from tickerlens.session import cut_lineage
 
 TIES = ("first", "all")
 
@@ -105,7 +106,7 @@ def top_volume(members: DataFrame) -> DataFrame:
     )
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str], measure: str, label: str = "ticker") -> DataFrame:
+def top_per_group(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Every row whose ``measure`` no other row of its group exceeds.
 
     The group maximum comes from an aggregate and is matched back with a
@@ -137,7 +138,12 @@ def sector_year_measures(members: DataFrame, scale: int | None = 2) -> DataFrame
 
 
 def sector_year_measures_all_ties(members: DataFrame, scale: int | None = 2) -> DataFrame:
-    """Like :func:`sector_year_measures`, but one row per tied best gainer and tied volume leader."""
+    """Like :func:`sector_year_measures`, but one row per tied best gainer and tied volume leader.
+
+    The member table (one row per sector, year and member) feeds three
+    branches, so it is computed once and checkpointed.
+    """
+    members = cut_lineage(members)
     change = sector_change(members, scale).select("sector", "year", "sector_pct_change")
     gainers = top_per_group(members, ["sector", "year"], "pct_change").select(
         "sector", "year", F.col("ticker").alias("top_gainer"), F.col("pct_change").alias("top_gainer_pct")

@@ -21,7 +21,7 @@ from tickerlens.plans.summary import ticker_summary
 from tickerlens.schemas import SECTOR_YEAR_REPORT, SIMILAR_PAIRS, TICKER_SUMMARY
 from tickerlens.sources.landed import parse_company_lines, parse_price_lines
 from tickerlens.sources.sinks import materialize, read_report, write_report
-from tickerlens.sources.tables import read_companies, read_prices
+from tickerlens.sources.tables import read_companies, read_lines, read_prices
 from tickerlens.sources.tuple_dump import parse_tuple_lines
 
 
@@ -48,6 +48,10 @@ def tables_path(output_path: str) -> str:
     return output_path.rstrip("/") + "_tables"
 
 
+def _line_keys(lines: DataFrame, wanted: tuple[str, ...] = ("file_name", "line_no")) -> tuple[str, ...]:
+    return tuple(c for c in wanted if c in lines.columns)
+
+
 def _write_and_read(report: DataFrame, output_path: str, schema: T.StructType, order) -> DataFrame:
     spark = report.sparkSession
     write_report(report, output_path)
@@ -106,23 +110,29 @@ def feed_ticker_summary_job(spark: SparkSession, feed_path: str, output_path: st
     Lines are parsed with the fixed price schema; headers, blank and
     malformed lines are dropped.
     """
-    rows = parse_price_lines(spark.read.parquet(feed_path))
+    lines = read_lines(spark, feed_path)
+    rows = parse_price_lines(lines, keep=_line_keys(lines))
     return _write_and_read(ticker_summary(rows), output_path, TICKER_SUMMARY, summary_order())
 
 
 def price_file_load_job(spark: SparkSession, feed_path: str, table_path: str) -> DataFrame:
     """Load landed price lines into the typed price table at ``table_path``, replacing it."""
-    return materialize(parse_price_lines(spark.read.parquet(feed_path)), table_path)
+    lines = read_lines(spark, feed_path)
+    return materialize(parse_price_lines(lines, keep=_line_keys(lines)), table_path)
 
 
 def company_file_load_job(spark: SparkSession, lines_path: str, table_path: str) -> DataFrame:
     """Load landed company lines into the typed company table at ``table_path``, replacing it."""
-    return materialize(parse_company_lines(spark.read.parquet(lines_path)), table_path)
+    lines = read_lines(spark, lines_path)
+    return materialize(parse_company_lines(lines, keep=_line_keys(lines)), table_path)
 
 
 def tuple_dump_to_csv_job(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
     """Convert saved tuple-notation records into CSV with a header at ``output_path``."""
-    rows = parse_tuple_lines(spark.read.parquet(dump_path))
+    lines = read_lines(spark, dump_path)
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
+    rows = parse_tuple_lines(lines)
     write_report(rows, output_path)
     return read_report(spark, output_path, TUPLE_RECORDS)
 
@@ -134,14 +144,16 @@ def quote_feed_upsert_job(spark: SparkSession, quotes_path: str, feed_path: str,
     recomputes the same table and replaces the partial or earlier one.
     """
     quotes = read_prices(spark, quotes_path)
-    feed_rows = parse_price_lines(spark.read.parquet(feed_path), keep=("seq",))
+    feed_rows = parse_price_lines(read_lines(spark, feed_path, "parquet"), keep=("seq",))
     return materialize(merge_quotes(quotes, feed_rows), merged_path)
 
 
 def company_upsert_job(spark: SparkSession, companies_path: str, lines_path: str, merged_path: str) -> DataFrame:
     """Apply landed company updates to the company table and store the result at ``merged_path``."""
     companies = read_companies(spark, companies_path)
-    updates = parse_company_lines(spark.read.parquet(lines_path), keep=("file_name", "line_no", "arrived_at"))
+    updates = parse_company_lines(
+        read_lines(spark, lines_path, "parquet"), keep=("file_name", "line_no", "arrived_at")
+    )
     return materialize(merge_companies(companies, updates), merged_path)
 
 

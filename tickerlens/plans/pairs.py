@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions import round_to
 from tickerlens.operators.similarity import (
     DEFAULT_CELL_CAPACITY,
     DEFAULT_GRID_MONTHS,
@@ -20,6 +19,7 @@ from tickerlens.operators.similarity import (
     pair_months,
     similarity_join,
 )
+from tickerlens.session import cut_lineage
 
 # The listed days of the month read by the end-of-month variant: the 1st and 28th to 31st.
 MONTH_EDGE_DAYS = (1, 28, 29, 30, 31)
@@ -34,9 +34,13 @@ def year_profiles(
     days: Sequence[int] | None = None,
     scale: int | None = None,
 ) -> DataFrame:
-    """Complete 12-month profiles per ticker (and ``year``), January first."""
+    """Complete 12-month profiles per ticker (and ``year``), January first.
+
+    The profiles hold one short row per ticker and year and are read by both
+    sides of the pair join, so they are computed once and checkpointed.
+    """
     changes = monthly_changes(prices, year, price, days, scale)
-    return monthly_profiles(changes, keys=("ticker", "year"))
+    return cut_lineage(monthly_profiles(changes, keys=("ticker", "year")))
 
 
 def profile_pairs(
@@ -127,7 +131,7 @@ def similar_profile_pairs(prices: DataFrame, year: int = 2017, tolerance: float
 
 def month_matches(prices: DataFrame, year: int = 2017, tolerance: float = 0.5) -> DataFrame:
     """Every ordered pair of distinct tickers within ``tolerance`` in a month of ``year``."""
-    changes = monthly_changes(prices, year)
+    changes = cut_lineage(monthly_changes(prices, year))
     return monthly_matches(changes, tolerance, True, True).select(
         "ticker_a", "ticker_b", "month", "pct_a", "pct_b"
     )
@@ -149,7 +153,6 @@ __all__ = [
     "MONTH_EDGE_DAYS",
     "month_matches",
     "profile_pairs",
-    "round_to",
     "similar_pairs",
     "similar_pairs_by_year",
     "similar_pairs_labelled",

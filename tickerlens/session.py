@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -41,17 +41,33 @@ def build_session(
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint directory, set to a fresh local one only in local mode."""
-    current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    current = configured or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickerlens-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickerlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared checkpoint directory."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it in the shared checkpoint directory.
+
+    Used for small intermediate results that several branches of a plan read
+    (profiles on both sides of a self-join): later stages read the stored
+    copy instead of recomputing it from the full input, and a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

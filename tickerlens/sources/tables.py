@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.schemas import COMPANIES, PRICES
+from tickerlens.sources.landed import parse_price_lines
 
 
 def _format_of(path: str, fmt: str | None) -> str:
@@ -56,8 +57,38 @@ def read_csv_table(
     return df.where(F.col(first).isNull() | (F.col(first) != F.lit(first)))
 
 
-def read_prices(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The 8-column daily price table."""
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as ``(file_name, line)`` rows."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    )
+
+
+def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Landed lines: a Parquet table of lines (``.parquet`` or ``fmt="parquet"``) or plain text files.
+
+    Text files give ``(file_name, line)``; a table of lines keeps its own
+    columns (such as ``seq``, ``line_no`` and ``arrived_at``).
+    """
+    kind = fmt or ("parquet" if path.rstrip("/").lower().endswith(".parquet") else "text")
+    if kind == "parquet":
+        return spark.read.parquet(path)
+    return read_text_lines(spark, path)
+
+
+def read_prices(
+    spark: SparkSession, path: str, fmt: str | None = None, drop_malformed: bool = False
+) -> DataFrame:
+    """The 8-column daily price table.
+
+    With ``drop_malformed`` the files are read as text lines and parsed
+    line by line: headers (also repeated ones), blank lines and lines with
+    other than 8 fields are dropped, and values that do not parse are NULL.
+    Spark's own ``DROPMALFORMED`` mode is not used, because which rows it
+    drops depends on the columns a query selects.
+    """
+    if drop_malformed:
+        return parse_price_lines(read_text_lines(spark, path), keep=())
     return read_table(spark, path, PRICES, fmt)
 
 
