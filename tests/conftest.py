@@ -18,6 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
