@@ -108,7 +108,7 @@ def grid_candidates(
     dims: Sequence[str],
     tolerance: float,
     group_cols: Sequence[str] = (),
-    cell_capacity: int = DEFAULT_CELL_CAPACITY,
+    cell_capacity: int | None = DEFAULT_CELL_CAPACITY,
 ) -> DataFrame:
     """Candidate pairs of ``items`` whose ``dims`` values may all lie within ``tolerance``.
 
@@ -116,6 +116,8 @@ def grid_candidates(
     columns once, unsuffixed). Each ordered pair of distinct rows that is
     within the tolerance on every dimension appears exactly once; pairs with
     itself may appear and are left to the caller's filter.
+    ``cell_capacity=None`` turns salting off, for inputs known to hold no
+    more rows than one cell may.
     """
     _check_tolerance(tolerance)
     group_cols = list(group_cols)
@@ -138,23 +140,7 @@ def grid_candidates(
         *[s.alias(f"_side{j}") for j, s in enumerate(sides)],
     )
 
-    right = base.select(
-        *group_cols, *[F.col(c).alias(f"{c}_b") for c in payload], *cell_names
-    )
-    hot = (
-        right.groupBy(*group_cols, *cell_names)
-        .count()
-        .where(F.col("count") > F.lit(cell_capacity))
-        .select(*group_cols, *cell_names, F.ceil(F.col("count") / F.lit(cell_capacity)).alias("_buckets"))
-    )
-    hot = F.broadcast(hot)
-    right = right.join(hot, [*group_cols, *cell_names], "left").select(
-        *group_cols,
-        *[f"{c}_b" for c in payload],
-        *cell_names,
-        F.pmod(F.xxhash64(F.col(f"{id_col}_b")), F.coalesce(F.col("_buckets"), F.lit(1))).alias("_salt"),
-    )
-
+    right = base.select(*group_cols, *[F.col(c).alias(f"{c}_b") for c in payload], *cell_names)
     if tolerance == 0:
         combos = [tuple(0 for _ in range(k))]
     else:
@@ -170,15 +156,32 @@ def grid_candidates(
             for combo in combos
         ]
     )
-    left = base.select(
-        *group_cols, *[F.col(c).alias(f"{c}_a") for c in payload], F.inline(neighbours)
-    )
-    left = left.join(hot, [*group_cols, *cell_names], "left").select(
-        *group_cols,
-        *[f"{c}_a" for c in payload],
-        *cell_names,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - F.lit(1))).alias("_salt"),
-    )
+    left = base.select(*group_cols, *[F.col(c).alias(f"{c}_a") for c in payload], F.inline(neighbours))
+
+    if cell_capacity is None:
+        right = right.withColumn("_salt", F.lit(0))
+        left = left.withColumn("_salt", F.lit(0))
+    else:
+        hot = (
+            right.groupBy(*group_cols, *cell_names)
+            .count()
+            .where(F.col("count") > F.lit(cell_capacity))
+            .select(*group_cols, *cell_names, F.ceil(F.col("count") / F.lit(cell_capacity)).alias("_buckets"))
+        )
+        hot = F.broadcast(hot)
+        buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+        right = right.join(hot, [*group_cols, *cell_names], "left").select(
+            *group_cols,
+            *[f"{c}_b" for c in payload],
+            *cell_names,
+            F.pmod(F.xxhash64(F.col(f"{id_col}_b")), buckets).alias("_salt"),
+        )
+        left = left.join(hot, [*group_cols, *cell_names], "left").select(
+            *group_cols,
+            *[f"{c}_a" for c in payload],
+            *cell_names,
+            F.explode(F.sequence(F.lit(0), buckets - F.lit(1))).alias("_salt"),
+        )
     joined = left.join(right, [*group_cols, *cell_names, "_salt"], "inner")
     return joined.select(*group_cols, *[f"{c}_a" for c in payload], *[f"{c}_b" for c in payload])
 
@@ -190,7 +193,7 @@ def similarity_join(
     both_directions: bool = False,
     group_cols: Sequence[str] = (),
     grid_months: Sequence[int] = DEFAULT_GRID_MONTHS,
-    cell_capacity: int = DEFAULT_CELL_CAPACITY,
+    cell_capacity: int | None = DEFAULT_CELL_CAPACITY,
     months: int = MONTHS,
 ) -> DataFrame:
     """Pairs of profiles within ``tolerance`` at every position.
@@ -224,7 +227,7 @@ def monthly_matches(
     inclusive: bool = True,
     both_directions: bool = True,
     group_cols: Sequence[str] = ("year",),
-    cell_capacity: int = DEFAULT_CELL_CAPACITY,
+    cell_capacity: int | None = DEFAULT_CELL_CAPACITY,
 ) -> DataFrame:
     """For each month, pairs of distinct tickers whose changes that month lie within ``tolerance``.
 

@@ -27,6 +27,16 @@ MONTH_EDGE_DAYS = (1, 28, 29, 30, 31)
 PAIR_ORDER = ("ticker_a", "ticker_b", "month")
 
 
+def salting_for(stored: DataFrame, cell_capacity: int) -> int | None:
+    """``cell_capacity``, or ``None`` when ``stored`` has no more rows than one cell may hold.
+
+    With so few rows no grid cell can be hot, and the join skips the
+    hot-cell pass. ``stored`` is a checkpointed frame, so counting it reads
+    the stored copy.
+    """
+    return cell_capacity if stored.count() > cell_capacity else None
+
+
 def year_profiles(
     prices: DataFrame,
     year: int | None = 2017,
@@ -64,7 +74,7 @@ def profile_pairs(
         both_directions,
         group_cols=("year",),
         grid_months=grid_months,
-        cell_capacity=cell_capacity,
+        cell_capacity=salting_for(profiles, cell_capacity),
     )
 
 
@@ -132,7 +142,8 @@ def similar_profile_pairs(prices: DataFrame, year: int = 2017, tolerance: float
 def month_matches(prices: DataFrame, year: int = 2017, tolerance: float = 0.5) -> DataFrame:
     """Every ordered pair of distinct tickers within ``tolerance`` in a month of ``year``."""
     changes = cut_lineage(monthly_changes(prices, year))
-    return monthly_matches(changes, tolerance, True, True).select(
+    capacity = salting_for(changes, DEFAULT_CELL_CAPACITY)
+    return monthly_matches(changes, tolerance, True, True, cell_capacity=capacity).select(
         "ticker_a", "ticker_b", "month", "pct_a", "pct_b"
     )
 
