@@ -68,6 +68,11 @@ def month_boundary_rows(spark: SparkSession, folder: str) -> DataFrame:
     return summary.month_boundary_rows(_quotes(spark, folder))
 
 
+def quote_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Price rows with missing, zero, swapped or weekend values or an untidy ticker."""
+    return quality.quote_anomalies(_quotes(spark, folder))
+
+
 def duplicate_quote_days(spark: SparkSession, folder: str) -> DataFrame:
     """Ticker-days reported more than once."""
     return quality.duplicate_quote_days(_quotes(spark, folder))
@@ -248,6 +253,11 @@ def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(landed.quarantine_price_lines(feed), f"{base}/quarantine")
 
 
+def feed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed price file: counts of headers, blank, malformed, bad, loaded and resent lines."""
+    return quality.feed_file_quality(_lines(spark, folder, "quote_feed")).orderBy("file_name")
+
+
 def feed_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines whose exact text was delivered before."""
     return landed.resent_lines(_lines(spark, folder, "quote_feed"))
