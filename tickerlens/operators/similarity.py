@@ -16,10 +16,12 @@ on grid cells:
   other side stays in its own cell. Every candidate pair therefore meets
   exactly once.
 * Cells holding more than ``cell_capacity`` profiles (flat series crowd the
-  zero cell) are salted: that cell's profiles are spread over several
-  buckets and the other side is copied into each, so no single task
-  compares a hot cell with itself. The list of hot cells has at most
-  ``profiles / cell_capacity`` rows and is broadcast.
+  zero cell) are salted on both sides: with ``B`` buckets for the cell,
+  each side is hashed into one of ``B`` buckets and copied across the
+  other side's ``B`` buckets, so every pair meets in exactly one bucket
+  pair and no task compares more than about ``cell_capacity`` squared
+  candidates. The list of hot cells has at most ``profiles / cell_capacity``
+  rows and is broadcast.
 * The exact test on all 12 months runs on the candidates.
 
 The same grid, with one dimension, serves the single-month band join.
@@ -159,8 +161,8 @@ def grid_candidates(
     left = base.select(*group_cols, *[F.col(c).alias(f"{c}_a") for c in payload], F.inline(neighbours))
 
     if cell_capacity is None:
-        right = right.withColumn("_salt", F.lit(0))
-        left = left.withColumn("_salt", F.lit(0))
+        right = right.withColumn("_salt_a", F.lit(0)).withColumn("_salt_b", F.lit(0))
+        left = left.withColumn("_salt_a", F.lit(0)).withColumn("_salt_b", F.lit(0))
     else:
         hot = (
             right.groupBy(*group_cols, *cell_names)
@@ -170,19 +172,22 @@ def grid_candidates(
         )
         hot = F.broadcast(hot)
         buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+        every_bucket = F.explode(F.sequence(F.lit(0), buckets - F.lit(1)))
         right = right.join(hot, [*group_cols, *cell_names], "left").select(
             *group_cols,
             *[f"{c}_b" for c in payload],
             *cell_names,
-            F.pmod(F.xxhash64(F.col(f"{id_col}_b")), buckets).alias("_salt"),
+            every_bucket.alias("_salt_a"),
+            F.pmod(F.xxhash64(F.col(f"{id_col}_b")), buckets).alias("_salt_b"),
         )
         left = left.join(hot, [*group_cols, *cell_names], "left").select(
             *group_cols,
             *[f"{c}_a" for c in payload],
             *cell_names,
-            F.explode(F.sequence(F.lit(0), buckets - F.lit(1))).alias("_salt"),
+            F.pmod(F.xxhash64(F.col(f"{id_col}_a")), buckets).alias("_salt_a"),
+            every_bucket.alias("_salt_b"),
         )
-    joined = left.join(right, [*group_cols, *cell_names, "_salt"], "inner")
+    joined = left.join(right, [*group_cols, *cell_names, "_salt_a", "_salt_b"], "inner")
     return joined.select(*group_cols, *[f"{c}_a" for c in payload], *[f"{c}_b" for c in payload])
 
 

@@ -1 +1 @@
-
+"""Readers and writers: typed table scans, landed-line parsers and report and table sinks."""

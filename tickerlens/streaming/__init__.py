@@ -1 +1 @@
-
+"""Structured Streaming jobs over landed price files."""
