@@ -13,7 +13,8 @@ from tickerlens.operators.periods import boundary_rows, period_endpoints, price_
 from tickerlens.operators.similarity import monthly_changes, monthly_matches, pair_details, qualifying_pairs
 from tickerlens.plans.pairs import similar_pairs
 from tickerlens.schemas import PRICES
-from tickerlens.sources.sinks import drop_table, formatted_lines, load_table, materialize
+from tickerlens.operators.sectors import top_gainer, top_volume
+from tickerlens.sources.sinks import drop_table, formatted_lines, load_table, materialize, write_report
 from tickerlens.sources.tables import read_prices
 
 
@@ -68,3 +69,20 @@ def test_period_building_blocks(spark):
     assert filter_days(prices, (31,)).count() == 1
     got = spark.createDataFrame([(1.0, 1.5), (1.0, None)], "a double, b double").select(within("a", "b", 0.5).alias("w"))
     assert [r.w for r in got.collect()] == [True, False]
+
+
+def test_write_report_with_template(spark, workdir):
+    df = spark.createDataFrame([("A", 1.5), ("B", -2.0)], "t string, v double")
+    out = os.path.join(workdir, "lines")
+    write_report(df, out, template="%s\t%.2f %%")
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["A\t1.50 %", "B\t-2.00 %"]
+
+
+def test_rankings_keep_all_ties(spark):
+    members = spark.createDataFrame(
+        [("S", 2018, "AAA", 20.0, 100), ("S", 2018, "BBB", 20.0, 100), ("S", 2018, "CCC", None, 5)],
+        "sector string, year int, ticker string, pct_change double, volume bigint",
+    )
+    assert sorted(r.top_gainer for r in top_gainer(members, ties="all").collect()) == ["AAA", "BBB"]
+    assert [r.top_gainer for r in top_gainer(members).collect()] == ["AAA"]
+    assert sorted(r.top_volume_ticker for r in top_volume(members, ties="all").collect()) == ["AAA", "BBB"]

@@ -87,16 +87,32 @@ def sector_change(members: DataFrame, scale: int | None = 2) -> DataFrame:
     return out.withColumn("sector_pct_change", round_to(pct_change("first_sum", "last_sum"), scale))
 
 
-def top_gainer(members: DataFrame) -> DataFrame:
-    """Per sector and year, the member with the highest change (NULLs last, ties to the smallest ticker)."""
+def top_gainer(members: DataFrame, ties: str = "first") -> DataFrame:
+    """Per sector and year, the member with the highest change (NULLs last).
+
+    ``ties="first"`` keeps the smallest ticker among equals, ``ties="all"``
+    every tied member.
+    """
+    if ties == "all":
+        return top_per_group(members, ["sector", "year"], "pct_change").select(
+            "sector", "year", F.col("ticker").alias("top_gainer"), F.col("pct_change").alias("top_gainer_pct")
+        )
     out = members.groupBy("sector", "year").agg(F.min(_best("pct_change")).alias("g"))
     return out.select(
         "sector", "year", F.col("g.ticker").alias("top_gainer"), F.col("g.value").alias("top_gainer_pct")
     )
 
 
-def top_volume(members: DataFrame) -> DataFrame:
-    """Per sector and year, the member with the largest volume (NULLs last, ties to the smallest ticker)."""
+def top_volume(members: DataFrame, ties: str = "first") -> DataFrame:
+    """Per sector and year, the member with the largest volume (NULLs last).
+
+    ``ties="first"`` keeps the smallest ticker among equals, ``ties="all"``
+    every tied member.
+    """
+    if ties == "all":
+        return top_per_group(members, ["sector", "year"], "volume").select(
+            "sector", "year", F.col("ticker").alias("top_volume_ticker"), F.col("volume").alias("top_volume")
+        )
     out = members.groupBy("sector", "year").agg(F.min(_best("volume")).alias("v"))
     return out.select(
         "sector",
@@ -145,10 +161,6 @@ def sector_year_measures_all_ties(members: DataFrame, scale: int | None = 2) ->
     """
     members = cut_lineage(members)
     change = sector_change(members, scale).select("sector", "year", "sector_pct_change")
-    gainers = top_per_group(members, ["sector", "year"], "pct_change").select(
-        "sector", "year", F.col("ticker").alias("top_gainer"), F.col("pct_change").alias("top_gainer_pct")
-    )
-    leaders = top_per_group(members, ["sector", "year"], "volume").select(
-        "sector", "year", F.col("ticker").alias("top_volume_ticker"), F.col("volume").alias("top_volume")
-    )
+    gainers = top_gainer(members, ties="all")
+    leaders = top_volume(members, ties="all")
     return change.join(gainers, ["sector", "year"]).join(leaders, ["sector", "year"])

@@ -20,15 +20,20 @@ def write_report(
     sep: str = ",",
     header: bool = True,
     single_file: bool = False,
+    template: str | None = None,
 ) -> str:
     """Write a report as delimited text (``fmt="csv"``) or as plain lines (``fmt="text"``).
 
-    Text fields keep their leading and trailing spaces. ``single_file``
-    coalesces to one part file; use it only for reports known to be small.
-    Sorted reports keep their order across part files (part order follows
-    the sort's range partitions).
+    With a ``printf``-style ``template`` each row is rendered from all its
+    columns, in order, and written as text lines. Text fields keep their
+    leading and trailing spaces. ``single_file`` coalesces to one part file;
+    use it only for reports known to be small. Sorted reports keep their
+    order across part files (part order follows the sort's range partitions).
     """
     out = df.coalesce(1) if single_file else df
+    if template is not None:
+        out = formatted_lines(out, template, *out.columns)
+        fmt = "text"
     if fmt == "text":
         out.write.mode("overwrite").text(path)
         return path
