@@ -205,3 +205,16 @@ def test_similar_pairs_zero_tolerance_pairs_equal_profiles(spark):
     twin = prices.where(F.col("ticker") == "A").withColumn("ticker", F.lit("A2"))
     out = similar_pairs(prices.unionByName(twin), tolerance=0.0)
     assert pairs_of(out) == [("A", "A2")]
+
+
+def test_reports_ignore_input_order_and_partitioning(spark):
+    prices = short_prices(spark, SECTOR_PRICES)
+    companies = spark.createDataFrame(STOCK_ROWS, COMPANIES)
+    shuffled_prices = short_prices(spark, SECTOR_PRICES[::-1]).repartition(5)
+    shuffled_companies = spark.createDataFrame(STOCK_ROWS[::-1], COMPANIES).repartition(3)
+    assert sector_year_report(prices, companies).collect() == sector_year_report(
+        shuffled_prices, shuffled_companies
+    ).collect()
+    pairs = pair_prices(spark)
+    reordered = pairs.orderBy(F.rand(seed=3)).repartition(6)
+    assert similar_pairs(pairs).collect() == similar_pairs(reordered).collect()

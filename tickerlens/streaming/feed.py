@@ -48,17 +48,16 @@ def landed_line_stream(
 
 def _changelog_writer(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
 
 def read_keyed_table(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a change-log table: each key's row from its latest batch."""
+    """The current rows of a change-log table: each key's row from its latest batch.
+
+    The batch number comes from the ``batch_id=N`` folder names.
+    """
     log = spark.read.parquet(table_path)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
     latest = log.groupBy(*keys).agg(
