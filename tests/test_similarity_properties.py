@@ -7,7 +7,13 @@ import random
 
 import pytest
 
-from tickerlens.operators.similarity import grid_candidates, monthly_matches, monthly_profiles, similarity_join
+from tickerlens.operators.similarity import (
+    grid_candidates,
+    monthly_matches,
+    monthly_profiles,
+    similarity_join,
+    widest_months,
+)
 
 
 def brute_force(profiles, tolerance, inclusive, both_directions):
@@ -117,3 +123,16 @@ def test_non_finite_changes_count_as_missing(spark):
     df = spark.createDataFrame(rows, "ticker string, year int, month int, pct_change double")
     got = [r.ticker for r in monthly_profiles(df, keys=("ticker", "year")).collect()]
     assert got == ["A"]
+
+
+def test_widest_months_pick_spread_positions(spark):
+    profiles = [(f"T{i}", [0.0, float(i), 0.0, 0.0, 2.0 * i, 0.0, 0.0, 0.0, 0.5 * i, 0.0, 3.0 * i, 0.0]) for i in range(10)]
+    assert widest_months(to_df(spark, profiles)) == [1, 4, 8, 10]
+    assert widest_months(to_df(spark, profiles[:1])) == [0, 3, 6, 9]
+
+
+@pytest.mark.parametrize("months", [(1,), (0, 5), (2, 4, 6, 8, 10)])
+def test_any_grid_months_give_the_same_pairs(spark, months):
+    profiles = random_profiles(12, 50, 0.5)
+    got = similarity_join(to_df(spark, profiles), 0.5, group_cols=("year",), grid_months=months, cell_capacity=4)
+    assert {(r.ticker_a, r.ticker_b) for r in got.collect()} == brute_force(profiles, 0.5, True, False)

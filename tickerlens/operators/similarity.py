@@ -104,6 +104,26 @@ def profiles_within(a: Column | str, b: Column | str, tolerance: float, inclusiv
     return reduce(lambda x, y: x & y, tests)
 
 
+def widest_months(profiles: DataFrame, k: int = len(DEFAULT_GRID_MONTHS), months: int = MONTHS) -> list[int]:
+    """The ``k`` profile positions whose values spread most across tickers.
+
+    Wider spread means more occupied grid cells and fewer candidate pairs
+    per cell. One aggregate over the profiles returns ``months`` numbers to
+    the driver; positions without a spread (a single profile) fall back to
+    the default months.
+    """
+    spreads = profiles.select(
+        *[F.stddev_pop(F.col("profile")[m]).alias(f"m{m}") for m in range(months)]
+    ).first()
+    ranked = sorted(
+        (m for m in range(months) if spreads[f"m{m}"] is not None and spreads[f"m{m}"] > 0),
+        key=lambda m: (-spreads[f"m{m}"], m),
+    )
+    if len(ranked) < k:
+        return list(DEFAULT_GRID_MONTHS[:k])
+    return sorted(ranked[:k])
+
+
 def grid_candidates(
     items: DataFrame,
     id_col: str,

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators.similarity import (
     DEFAULT_CELL_CAPACITY,
-    DEFAULT_GRID_MONTHS,
     label_pairs,
     matching_months,
     monthly_changes,
@@ -18,6 +17,7 @@ from tickerlens.operators.similarity import (
     pair_month_map,
     pair_months,
     similarity_join,
+    widest_months,
 )
 from tickerlens.session import cut_lineage
 
@@ -62,11 +62,17 @@ def profile_pairs(
     price: str = "close",
     days: Sequence[int] | None = None,
     scale: int | None = None,
-    grid_months: Sequence[int] = DEFAULT_GRID_MONTHS,
+    grid_months: Sequence[int] | None = None,
     cell_capacity: int = DEFAULT_CELL_CAPACITY,
 ) -> DataFrame:
-    """Similar pairs with both profiles, per year: ``year, ticker_a, ticker_b, profile_a, profile_b``."""
+    """Similar pairs with both profiles, per year: ``year, ticker_a, ticker_b, profile_a, profile_b``.
+
+    ``grid_months=None`` picks the months with the widest spread of changes
+    as grid dimensions.
+    """
     profiles = year_profiles(prices, year, price, days, scale)
+    if grid_months is None:
+        grid_months = widest_months(profiles)
     return similarity_join(
         profiles,
         tolerance,
@@ -88,7 +94,7 @@ def similar_pairs(
     days: Sequence[int] | None = None,
     scale: int | None = None,
     limit: int | None = None,
-    grid_months: Sequence[int] = DEFAULT_GRID_MONTHS,
+    grid_months: Sequence[int] | None = None,
     cell_capacity: int = DEFAULT_CELL_CAPACITY,
 ) -> DataFrame:
     """One row per similar pair and month: ``ticker_a, ticker_b, month, pct_a, pct_b``.
