@@ -289,8 +289,8 @@ def pair_details(matches: DataFrame, pairs: DataFrame, group_cols: Sequence[str]
     return matches.join(pairs.select(*keys), keys, "left_semi")
 
 
-def matching_months(pairs: DataFrame, tolerance: float, inclusive: bool = True, months: int = MONTHS) -> Column:
-    """Number of positions at which two profiles lie within the tolerance."""
+def matching_months(tolerance: float, inclusive: bool = True, months: int = MONTHS) -> Column:
+    """Number of positions at which ``profile_a`` and ``profile_b`` lie within the tolerance."""
     return reduce(
         lambda x, y: x + y,
         [within(F.col("profile_a")[i], F.col("profile_b")[i], tolerance, inclusive).cast("bigint")

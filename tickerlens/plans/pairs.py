@@ -162,7 +162,7 @@ def twelve_month_pairs(prices: DataFrame, year: int = 2017, tolerance: float = 0
     """
     pairs = profile_pairs(prices, year, tolerance, both_directions=True)
     return pairs.select(
-        "ticker_a", "ticker_b", matching_months(pairs, tolerance).alias("months")
+        "ticker_a", "ticker_b", matching_months(tolerance).alias("months")
     ).orderBy("ticker_a", "ticker_b")
 
 
