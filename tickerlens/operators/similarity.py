@@ -109,7 +109,7 @@ def widest_months(profiles: DataFrame, k: int = len(DEFAULT_GRID_MONTHS), months
 
     Wider spread means more occupied grid cells and fewer candidate pairs
     per cell. One aggregate over the profiles returns ``months`` numbers to
-    the driver; positions without a spread (a single profile) fall back to
+    the Spark driver; positions without a spread (a single profile) fall back to
     the default months.
     """
     spreads = profiles.select(
