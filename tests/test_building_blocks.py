@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from support import assert_rows_match, sf_dir
 from tickerlens.operators.filters import filter_days, filter_years, within
+from tickerlens.operators.joins import keyed_join
 from tickerlens.operators.periods import boundary_rows, period_endpoints, price_extremes, trading_span, yearly_volume
 from tickerlens.operators.similarity import monthly_changes, monthly_matches, pair_details, qualifying_pairs
 from tickerlens.plans.pairs import similar_pairs
@@ -86,3 +87,16 @@ def test_rankings_keep_all_ties(spark):
     assert sorted(r.top_gainer for r in top_gainer(members, ties="all").collect()) == ["AAA", "BBB"]
     assert [r.top_gainer for r in top_gainer(members).collect()] == ["AAA"]
     assert sorted(r.top_volume_ticker for r in top_volume(members, ties="all").collect()) == ["AAA", "BBB"]
+
+
+def test_keyed_join_salted_path_equals_plain_join(spark):
+    # Invented rows: one hot key with most of the rows, a key listed twice on the small side.
+    big = spark.createDataFrame(
+        [("HOT", i, float(i)) for i in range(300)] + [("B", 1, 1.0), ("C", 2, 2.0), ("NONE", 3, 3.0)],
+        "ticker string, n int, v double",
+    )
+    small = spark.createDataFrame([("HOT", "X"), ("B", "Y"), ("B", "Z"), ("C", "X")], "ticker string, sector string")
+    expected = sorted(map(tuple, big.join(small, "ticker").collect()))
+    for rows in (0, 10):
+        got = sorted(map(tuple, keyed_join(big, small, ["ticker"], broadcast_rows=rows, salt_buckets=7).collect()))
+        assert got == expected

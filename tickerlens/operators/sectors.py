@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions import pct_change, round_to
 from tickerlens.operators.filters import filter_years, known_sectors, usable_rows
+from tickerlens.operators.joins import keyed_join
 from tickerlens.operators.periods import period_stats
 from tickerlens.session import cut_lineage
 
@@ -40,10 +41,16 @@ def with_sector(df: DataFrame, companies: DataFrame) -> DataFrame:
 def sector_tagged_prices(
     prices: DataFrame, companies: DataFrame, start_year: int = 2009, end_year: int = 2018
 ) -> DataFrame:
-    """Usable daily prices of the year range, one row per quote row and sector of its ticker."""
+    """Usable daily prices of the year range, one row per quote row and sector of its ticker.
+
+    Daily rows of one ticker can be a large share of the table, so the join
+    to the company sectors is a :func:`keyed_join`: broadcast when the
+    sector list is small enough, salted otherwise.
+    """
     rows = filter_years(usable_rows(prices), start_year, end_year)
     rows = rows.select("ticker", "date", "close", "volume")
-    return with_sector(rows, companies).select("ticker", "date", "close", "volume", "sector")
+    tagged = keyed_join(rows, ticker_sectors(companies), ["ticker"])
+    return tagged.select("ticker", "date", "close", "volume", "sector")
 
 
 def sector_member_years(
