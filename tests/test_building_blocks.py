@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from support import assert_rows_match, sf_dir
 from tickerlens.operators.filters import filter_days, filter_years, within
-from tickerlens.operators.joins import keyed_join
+from tickerlens.operators.joins import hot_key_join, keyed_join
 from tickerlens.operators.periods import boundary_rows, period_endpoints, price_extremes, trading_span, yearly_volume
 from tickerlens.operators.similarity import monthly_changes, monthly_matches, pair_details, qualifying_pairs
 from tickerlens.plans.pairs import similar_pairs
 from tickerlens.schemas import PRICES
 from tickerlens.operators.sectors import top_gainer, top_volume
+from tickerlens.sources.landed import resent_lines
 from tickerlens.sources.sinks import drop_table, formatted_lines, load_table, materialize, write_report
 from tickerlens.sources.tables import read_prices
 
@@ -100,3 +101,20 @@ def test_keyed_join_salted_path_equals_plain_join(spark):
     for rows in (0, 10):
         got = sorted(map(tuple, keyed_join(big, small, ["ticker"], broadcast_rows=rows, salt_buckets=7).collect()))
         assert got == expected
+
+
+def test_hot_key_paths_give_the_same_rows(spark):
+    feed = spark.read.parquet(os.path.join(sf_dir("odd"), "quote_feed.parquet"))
+    assert sorted(map(tuple, resent_lines(feed, hot_rows=1).collect())) == sorted(map(tuple, resent_lines(feed).collect()))
+    prices = read_prices(spark, os.path.join(sf_dir("sf0.001"), "quotes.parquet"))
+    forced = boundary_rows(prices, "month", hot_rows=3).collect()
+    assert sorted(map(tuple, forced)) == sorted(map(tuple, boundary_rows(prices, "month").collect()))
+
+
+def test_hot_key_join_spreads_a_hot_key(spark):
+    # Invented rows: one key with 100 rows, two ordinary keys, one key without a partner.
+    big = spark.createDataFrame([("H", i) for i in range(100)] + [("A", 1), ("B", 2), ("Z", 3)], "k string, n int")
+    per_key = spark.createDataFrame([("H", "h", 100), ("A", "a", 1), ("B", "b", 1)], "k string, v string, rows bigint")
+    got = hot_key_join(big, per_key, ["k"], "rows", capacity=7)
+    assert got.columns == ["k", "n", "v"]
+    assert sorted(map(tuple, got.collect())) == sorted([("H", i, "h") for i in range(100)] + [("A", 1, "a"), ("B", 2, "b")])

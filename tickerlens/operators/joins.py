@@ -38,3 +38,40 @@ def keyed_join(
     salted_big = big.withColumn("_bucket", bucket)
     copied_small = small.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(copied_small, [*keys, "_bucket"], how).drop("_bucket")
+
+
+# Rows of one key that one task of a hot-key join handles at most.
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_key_join(
+    big: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    rows_col: str,
+    capacity: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Inner join of ``big`` to ``per_key`` (one row per key) that splits keys with many rows.
+
+    ``per_key[rows_col]`` says how many rows of ``big`` carry the key; it
+    comes from the aggregate that built ``per_key``, so no extra pass is
+    needed. Keys with more than ``capacity`` rows are hot: their rows of
+    ``big`` are spread over ``ceil(rows / capacity)`` buckets by a hash of
+    the row, and their ``per_key`` row is copied into each bucket. The hot
+    list has at most ``rows(big) / capacity`` entries and is broadcast.
+    ``rows_col`` is not part of the output.
+    """
+    keys = list(keys)
+    hot = per_key.where(F.col(rows_col) > F.lit(capacity)).select(
+        *keys, F.ceil(F.col(rows_col) / F.lit(capacity)).alias("_buckets")
+    )
+    hot = F.broadcast(hot)
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    spread = big.join(hot, keys, "left").select(
+        *big.columns, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), buckets).alias("_bucket")
+    )
+    copies = per_key.join(hot, keys, "left").select(
+        *[c for c in per_key.columns if c != rows_col],
+        F.explode(F.sequence(F.lit(0), buckets - F.lit(1))).alias("_bucket"),
+    )
+    return spread.join(copies, [*keys, "_bucket"], "inner").drop("_bucket")

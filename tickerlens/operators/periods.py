@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions import month_number, pct_change, round_to, year_number
 from tickerlens.operators.filters import usable_rows
+from tickerlens.operators.joins import HOT_KEY_ROWS, hot_key_join
 
 PERIODS = ("all", "year", "month")
 
@@ -110,28 +111,32 @@ def yearly_volume(prices: DataFrame, price: str = "close") -> DataFrame:
     return period_stats(prices, "year", price, volume=True).select("ticker", "year", "volume")
 
 
-def boundary_rows(prices: DataFrame, period: str = "month", price: str = "close") -> DataFrame:
+def boundary_rows(
+    prices: DataFrame, period: str = "month", price: str = "close", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Every distinct price a ticker shows on the first and on the last date of each period.
 
-    The boundary dates come from a map-side-combined aggregate; rows are then
-    matched to them with an equi-join on ``(ticker, date)``. Adaptive
-    execution broadcasts the boundary side when it turns out small and
-    splits skewed join partitions otherwise. The ``distinct`` that follows
-    reuses the join's partitioning, so it adds no shuffle.
+    The boundary dates and the row count of each period come from one
+    map-side-combined aggregate. Rows are matched to their period's two
+    boundary dates with a :func:`hot_key_join` on the period, so a period
+    with very many rows (a ticker reported many times a day) is spread over
+    several tasks; the date test and the ``distinct`` follow.
     """
     keys = ["ticker", *period_columns(period)]
     rows = with_period(usable_rows(prices, price), period).select(*keys, "date", price)
     bounds = rows.groupBy(*keys).agg(
-        F.min("date").alias("first"), F.max("date").alias("last")
+        F.min("date").alias("_first"), F.max("date").alias("_last"), F.count(F.lit(1)).alias("_rows")
     )
-    edges = bounds.select(
+    matched = hot_key_join(rows, bounds, keys, "_rows", hot_rows)
+    edges = matched.select(
         *keys,
+        "date",
+        F.col(price),
         F.explode(
             F.array(
-                F.struct(F.lit("first").alias("edge"), F.col("first").alias("date")),
-                F.struct(F.lit("last").alias("edge"), F.col("last").alias("date")),
+                F.when(F.col("date") == F.col("_first"), F.lit("first")),
+                F.when(F.col("date") == F.col("_last"), F.lit("last")),
             )
-        ).alias("e"),
-    ).select(*keys, "e.edge", "e.date")
-    joined = rows.join(edges, [*keys, "date"], "inner")
-    return joined.select(*keys, "edge", "date", F.col(price)).distinct()
+        ).alias("edge"),
+    ).where(F.col("edge").isNotNull())
+    return edges.select(*keys, "edge", "date", F.col(price)).distinct()

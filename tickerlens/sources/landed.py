@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions import plain_decimal, plain_integer, strict_date, strip_outer_space
+from tickerlens.operators.joins import HOT_KEY_ROWS, hot_key_join
 from tickerlens.schemas import COMPANY_COLUMNS, PRICE_COLUMNS
 
 PRICE_FIELDS = len(PRICE_COLUMNS)
@@ -140,19 +141,19 @@ def loadable_price_lines(
     return _typed(split.where(F.col("kind") == F.lit(OK)), keep)
 
 
-def resent_lines(feed: DataFrame) -> DataFrame:
+def resent_lines(feed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Lines whose exact text already arrived at a smaller ``seq``, with that first ``seq``.
 
-    The first arrival of each text is found by an aggregate that Spark
-    combines map-side, so a text repeated very many times costs one row per
-    task before the shuffle. Matching lines back to it is an equi-join on the
-    text; adaptive execution splits the partition of a heavily repeated text.
+    The first arrival and the number of copies of each text come from one
+    aggregate that Spark combines map-side. Matching lines back to it is a
+    :func:`hot_key_join`, so a text delivered very many times (a third of
+    all lines, say) is spread over several tasks instead of one.
     """
     text = strip_outer_space(F.col("line"))
     lines = feed.where((text != F.lit("")) & (F.split(text, ",", 2)[0] != F.lit("ticker")))
     lines = lines.select("seq", "file_name", "line_no", "line")
-    first = lines.groupBy("line").agg(F.min("seq").alias("first_seq"))
-    out = lines.join(first, "line", "inner").where(F.col("seq") > F.col("first_seq"))
+    first = lines.groupBy("line").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies"))
+    out = hot_key_join(lines, first, ["line"], "_copies", hot_rows).where(F.col("seq") > F.col("first_seq"))
     return out.select("seq", "file_name", "line_no", "first_seq")
 
 
