@@ -134,10 +134,12 @@ def top_per_group(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame
 
     The group maximum comes from an aggregate and is matched back with a
     null-safe equality, so when every value of a group is NULL all its rows
-    are kept. The maxima hold one row per group.
+    are kept. Groups are few and large (every member of a sector-year), so
+    the maxima, one row per group, meet the rows through :func:`keyed_join`:
+    broadcast after a count, salted beyond it.
     """
     best = df.groupBy(*keys).agg(F.max(measure).alias("_best"))
-    joined = df.join(best, list(keys), "inner")
+    joined = keyed_join(df, best, list(keys))
     return joined.where(F.col(measure).eqNullSafe(F.col("_best"))).drop("_best")
 
 
