@@ -104,24 +104,36 @@ def profiles_within(a: Column | str, b: Column | str, tolerance: float, inclusiv
     return reduce(lambda x, y: x & y, tests)
 
 
-def widest_months(profiles: DataFrame, k: int = len(DEFAULT_GRID_MONTHS), months: int = MONTHS) -> list[int]:
-    """The ``k`` profile positions whose values spread most across tickers.
-
-    Wider spread means more occupied grid cells and fewer candidate pairs
-    per cell. One aggregate over the profiles returns ``months`` numbers to
-    the Spark driver; positions without a spread (a single profile) fall back to
-    the default months.
+def plan_grid(
+    profiles: DataFrame,
+    k: int = len(DEFAULT_GRID_MONTHS),
+    cell_capacity: int = DEFAULT_CELL_CAPACITY,
+    months: int = MONTHS,
+) -> tuple[list[int], int | None]:
+    """Grid months and salting for :func:`similarity_join`, from one aggregate over ``profiles``.
+
+    The months are the ``k`` profile positions whose values spread most
+    across tickers: wider spread means more occupied cells and fewer
+    candidates per cell. Positions without spread (a single profile) fall
+    back to the default months. Salting is turned off (``None``) when there
+    are no more profiles than one cell may hold, since then no cell can be
+    hot. Only ``months + 1`` numbers reach the Spark driver.
     """
-    spreads = profiles.select(
-        *[F.stddev_pop(F.col("profile")[m]).alias(f"m{m}") for m in range(months)]
+    stats = profiles.select(
+        F.count(F.lit(1)).alias("n"),
+        *[F.stddev_pop(F.col("profile")[m]).alias(f"m{m}") for m in range(months)],
     ).first()
     ranked = sorted(
-        (m for m in range(months) if spreads[f"m{m}"] is not None and spreads[f"m{m}"] > 0),
-        key=lambda m: (-spreads[f"m{m}"], m),
+        (m for m in range(months) if stats[f"m{m}"] is not None and stats[f"m{m}"] > 0),
+        key=lambda m: (-stats[f"m{m}"], m),
     )
-    if len(ranked) < k:
-        return list(DEFAULT_GRID_MONTHS[:k])
-    return sorted(ranked[:k])
+    grid = sorted(ranked[:k]) if len(ranked) >= k else list(DEFAULT_GRID_MONTHS[:k])
+    return grid, (cell_capacity if stats["n"] > cell_capacity else None)
+
+
+def widest_months(profiles: DataFrame, k: int = len(DEFAULT_GRID_MONTHS), months: int = MONTHS) -> list[int]:
+    """The ``k`` profile positions whose values spread most across tickers (see :func:`plan_grid`)."""
+    return plan_grid(profiles, k, months=months)[0]
 
 
 def grid_candidates(

@@ -16,8 +16,8 @@ from tickerlens.operators.similarity import (
     monthly_profiles,
     pair_month_map,
     pair_months,
+    plan_grid,
     similarity_join,
-    widest_months,
 )
 from tickerlens.session import cut_lineage
 
@@ -71,16 +71,15 @@ def profile_pairs(
     as grid dimensions.
     """
     profiles = year_profiles(prices, year, price, days, scale)
-    if grid_months is None:
-        grid_months = widest_months(profiles)
+    chosen, capacity = plan_grid(profiles, cell_capacity=cell_capacity)
     return similarity_join(
         profiles,
         tolerance,
         inclusive,
         both_directions,
         group_cols=("year",),
-        grid_months=grid_months,
-        cell_capacity=salting_for(profiles, cell_capacity),
+        grid_months=chosen if grid_months is None else grid_months,
+        cell_capacity=capacity,
     )
 
 
