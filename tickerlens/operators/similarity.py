@@ -95,13 +95,22 @@ def complete_profiles(profiles: DataFrame, n: int = MONTHS) -> DataFrame:
     return profiles.where(F.size("profile") == F.lit(n))
 
 
-def profiles_within(a: Column | str, b: Column | str, tolerance: float, inclusive: bool = True,
-                    months: int = MONTHS) -> Column:
-    """Every position of two profiles lies within the tolerance (unrolled for code generation)."""
-    pa = F.col(a) if isinstance(a, str) else a
-    pb = F.col(b) if isinstance(b, str) else b
-    tests = [within(pa[i], pb[i], tolerance, inclusive) for i in range(months)]
-    return reduce(lambda x, y: x & y, tests)
+def double_literal(x: float) -> str:
+    """A SQL DOUBLE literal that reads back as exactly ``x``."""
+    return f"{float(x)!r}D"
+
+
+def profiles_within(a: str, b: str, tolerance: float, inclusive: bool = True, months: int = MONTHS) -> Column:
+    """Every position of two profiles lies within the tolerance.
+
+    Unrolled into one comparison per position, so it compiles into the
+    join's generated code and stops at the first position that fails. It is
+    written as one SQL expression so the whole test is built in one call.
+    """
+    op = "<=" if inclusive else "<"
+    t = double_literal(tolerance)
+    tests = [f"coalesce(abs({a}[{i}] - {b}[{i}]) {op} {t}, false)" for i in range(months)]
+    return F.expr(" AND ".join(tests))
 
 
 def plan_grid(
@@ -179,18 +188,18 @@ def grid_candidates(
         combos = [tuple(0 for _ in range(k))]
     else:
         combos = list(itertools.product((0, 1), repeat=k))
-    neighbours = F.array(
-        *[
-            F.struct(
-                *[
-                    (F.col(cell_names[j]) + (F.col(f"_side{j}") if bit else F.lit(0))).alias(cell_names[j])
-                    for j, bit in enumerate(combo)
-                ]
-            )
-            for combo in combos
-        ]
-    )
-    left = base.select(*group_cols, *[F.col(c).alias(f"{c}_a") for c in payload], F.inline(neighbours))
+    # Each combination of "own cell" or "neighbour cell" per dimension, as one SQL expression.
+    structs = [
+        "named_struct("
+        + ", ".join(
+            f"'{name}', {name} + _side{j}" if bit else f"'{name}', {name}"
+            for j, (name, bit) in enumerate(zip(cell_names, combo))
+        )
+        + ")"
+        for combo in combos
+    ]
+    neighbours = F.expr(f"inline(array({', '.join(structs)}))")
+    left = base.select(*group_cols, *[F.col(c).alias(f"{c}_a") for c in payload], neighbours)
 
     if cell_capacity is None:
         right = right.withColumn("_salt_a", F.lit(0)).withColumn("_salt_b", F.lit(0))
