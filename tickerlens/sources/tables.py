@@ -29,7 +29,7 @@ def read_table(
     if kind == "csv":
         return read_csv_table(spark, path, schema)
     df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def read_csv_table(
