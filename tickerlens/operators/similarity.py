@@ -115,6 +115,7 @@ def profiles_within(a: str, b: str, tolerance: float, inclusive: bool = True, mo
 
 def plan_grid(
     profiles: DataFrame,
+    group_cols: Sequence[str] = (),
     k: int = len(DEFAULT_GRID_MONTHS),
     cell_capacity: int = DEFAULT_CELL_CAPACITY,
     months: int = MONTHS,
@@ -124,25 +125,32 @@ def plan_grid(
     The months are the ``k`` profile positions whose values spread most
     across tickers: wider spread means more occupied cells and fewer
     candidates per cell. Positions without spread (a single profile) fall
-    back to the default months. Salting is turned off (``None``) when there
-    are no more profiles than one cell may hold, since then no cell can be
-    hot. Only ``months + 1`` numbers reach the Spark driver.
+    back to the default months. Salting is turned off (``None``) when no
+    group has more profiles than one cell may hold, since then no cell can
+    be hot. The aggregate returns one row of counts and sums per group
+    (per year, say) to the Spark driver.
     """
-    stats = profiles.select(
+    value = [F.col("profile")[m] for m in range(months)]
+    stats = profiles.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.stddev_pop(F.col("profile")[m]).alias(f"m{m}") for m in range(months)],
-    ).first()
-    ranked = sorted(
-        (m for m in range(months) if stats[f"m{m}"] is not None and stats[f"m{m}"] > 0),
-        key=lambda m: (-stats[f"m{m}"], m),
-    )
+        *[F.sum(v).alias(f"s{m}") for m, v in enumerate(value)],
+        *[F.sum(v * v).alias(f"q{m}") for m, v in enumerate(value)],
+    ).collect()
+    total = sum(r["n"] for r in stats)
+    spread = {}
+    for m in range(months):
+        s1 = sum(r[f"s{m}"] or 0.0 for r in stats)
+        s2 = sum(r[f"q{m}"] or 0.0 for r in stats)
+        spread[m] = (s2 / total - (s1 / total) ** 2) if total else 0.0
+    ranked = sorted((m for m in range(months) if spread[m] > 1e-12), key=lambda m: (-spread[m], m))
     grid = sorted(ranked[:k]) if len(ranked) >= k else list(DEFAULT_GRID_MONTHS[:k])
-    return grid, (cell_capacity if stats["n"] > cell_capacity else None)
+    largest = max((r["n"] for r in stats), default=0)
+    return grid, (cell_capacity if largest > cell_capacity else None)
 
 
 def widest_months(profiles: DataFrame, k: int = len(DEFAULT_GRID_MONTHS), months: int = MONTHS) -> list[int]:
     """The ``k`` profile positions whose values spread most across tickers (see :func:`plan_grid`)."""
-    return plan_grid(profiles, k, months=months)[0]
+    return plan_grid(profiles, (), k, months=months)[0]
 
 
 def grid_candidates(

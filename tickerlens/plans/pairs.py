@@ -27,14 +27,16 @@ MONTH_EDGE_DAYS = (1, 28, 29, 30, 31)
 PAIR_ORDER = ("ticker_a", "ticker_b", "month")
 
 
-def salting_for(stored: DataFrame, cell_capacity: int) -> int | None:
-    """``cell_capacity``, or ``None`` when ``stored`` has no more rows than one cell may hold.
+def salting_for(stored: DataFrame, cell_capacity: int, group_cols: Sequence[str] = ()) -> int | None:
+    """``cell_capacity``, or ``None`` when no group of ``stored`` has more rows than one cell may hold.
 
-    With so few rows no grid cell can be hot, and the join skips the
-    hot-cell pass. ``stored`` is a checkpointed frame, so counting it reads
-    the stored copy.
+    Cells lie inside groups, so with groups that small no grid cell can be
+    hot and the join skips the hot-cell pass. ``stored`` is a checkpointed
+    frame, so counting it reads the stored copy; one number reaches the
+    Spark driver.
     """
-    return cell_capacity if stored.count() > cell_capacity else None
+    largest = stored.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    return cell_capacity if largest > cell_capacity else None
 
 
 def year_profiles(
@@ -71,7 +73,7 @@ def profile_pairs(
     as grid dimensions.
     """
     profiles = year_profiles(prices, year, price, days, scale)
-    chosen, capacity = plan_grid(profiles, cell_capacity=cell_capacity)
+    chosen, capacity = plan_grid(profiles, ("year",), cell_capacity=cell_capacity)
     return similarity_join(
         profiles,
         tolerance,
@@ -147,7 +149,7 @@ def similar_profile_pairs(prices: DataFrame, year: int = 2017, tolerance: float
 def month_matches(prices: DataFrame, year: int = 2017, tolerance: float = 0.5) -> DataFrame:
     """Every ordered pair of distinct tickers within ``tolerance`` in a month of ``year``."""
     changes = cut_lineage(monthly_changes(prices, year))
-    capacity = salting_for(changes, DEFAULT_CELL_CAPACITY)
+    capacity = salting_for(changes, DEFAULT_CELL_CAPACITY, ("year", "month"))
     return monthly_matches(changes, tolerance, True, True, cell_capacity=capacity).select(
         "ticker_a", "ticker_b", "month", "pct_a", "pct_b"
     )
