@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from support import assert_rows_match, sf_dir
+from tickerlens.__main__ import main as cli
 from tickerlens.operators.merge import latest_per_key
 from tickerlens.plans.summary import ticker_summary
 from tickerlens.schemas import PRICE_COLUMNS
@@ -67,3 +68,10 @@ def test_rerun_without_new_files_changes_nothing(spark, workdir):
     before = sorted(os.listdir(table))
     streams.start_latest_bars(spark, landing, table, checkpoint).awaitTermination()
     assert sorted(os.listdir(table)) == before
+
+
+def test_stream_command_line(spark, workdir):
+    landing, table, checkpoint = (os.path.join(workdir, n) for n in ("landing", "table", "checkpoint"))
+    land(spark, landing, 0, 10**12)
+    assert cli(["summary-stream", "--input", landing, "--table", table, "--checkpoint", checkpoint]) == 0
+    assert_rows_match(streams.read_feed_summary(spark, table).collect(), expected_summary(spark))

@@ -7,8 +7,12 @@ Examples::
     python -m tickerlens similar-pairs --input prices.parquet --output out/pairs --year 2017
     python -m tickerlens feed-summary --input landed/quote_feed --output out/feed_summary
     python -m tickerlens tuple-dump --input dumps/join_object --output out/records
+    python -m tickerlens summary-stream --input landing/ --table tables/summary --checkpoint ck/summary
+    python -m tickerlens latest-bars-stream --input landing/ --table tables/bars --checkpoint ck/bars --keep-running
 
-Each job replaces earlier output at ``--output``.
+Each batch job replaces earlier output at ``--output``. The streams process the
+landed files available now and stop, or keep running with ``--keep-running``;
+restarting with the same ``--checkpoint`` resumes where they stopped.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import SparkSession
 
 from tickerlens.plans import jobs
 from tickerlens.session import build_session
+from tickerlens.streaming import feed as streams
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--format", default=None, help="input format, parquet or csv (default: by extension)")
         return p
 
+
     job("ticker-summary", "lifetime summary per ticker")
     sector = job("sector-report", "per sector and year: change, best gainer, most traded")
     sector.add_argument("--companies", required=True, help="company table")
@@ -43,6 +49,16 @@ def _parser() -> argparse.ArgumentParser:
     pairs.add_argument("--tolerance", type=float, default=0.5)
     job("feed-summary", "lifetime summary from landed price lines")
     job("tuple-dump", "tuple-notation records to CSV")
+    for name, help_text in (
+        ("summary-stream", "keep the lifetime summary table current from landed price files"),
+        ("latest-bars-stream", "keep the latest bar per ticker and date current from landed price files"),
+    ):
+        p = sub.add_parser(name, help=help_text)
+        p.add_argument("--input", required=True, help="landing folder of Parquet line files")
+        p.add_argument("--table", required=True, help="change-log table folder")
+        p.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
+        p.add_argument("--files-per-trigger", type=int, default=None)
+        p.add_argument("--keep-running", action="store_true", help="wait for new files instead of stopping")
     return parser
 
 
@@ -62,6 +78,17 @@ def main(argv: list[str] | None = None) -> int:
         jobs.feed_ticker_summary_job(spark, args.input, args.output)
     elif args.job == "tuple-dump":
         jobs.tuple_dump_to_csv_job(spark, args.input, args.output)
+    elif args.job in ("summary-stream", "latest-bars-stream"):
+        start = streams.start_feed_summary if args.job == "summary-stream" else streams.start_latest_bars
+        query = start(
+            spark,
+            args.input,
+            args.table,
+            args.checkpoint,
+            available_now=not args.keep_running,
+            files_per_trigger=args.files_per_trigger,
+        )
+        query.awaitTermination()
     if not already_running:
         spark.stop()
     return 0
