@@ -75,3 +75,8 @@ def test_stream_command_line(spark, workdir):
     land(spark, landing, 0, 10**12)
     assert cli(["summary-stream", "--input", landing, "--table", table, "--checkpoint", checkpoint]) == 0
     assert_rows_match(streams.read_feed_summary(spark, table).collect(), expected_summary(spark))
+
+
+def test_tables_read_empty_before_the_first_batch(spark, workdir):
+    assert streams.read_feed_summary(spark, os.path.join(workdir, "nothing")).count() == 0
+    assert streams.read_latest_bars(spark, os.path.join(workdir, "nothing")).columns == [*PRICE_COLUMNS, "seq"]

@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlens.functions import pct_change, round_to
-from tickerlens.schemas import PRICE_COLUMNS, TICKER_SUMMARY
+from tickerlens.schemas import PRICE_COLUMNS, PRICES, TICKER_SUMMARY
 from tickerlens.sources.landed import parse_price_lines
 
 # Columns of a landed price line as stored by the landing process.
@@ -33,6 +34,9 @@ LANDED_LINES = T.StructType(
     ]
 )
 
+# The latest-bar table: a daily bar and the landing sequence number of its line.
+LATEST_BARS = T.StructType([*PRICES.fields, T.StructField("seq", T.LongType())])
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -53,13 +57,20 @@ def _changelog_writer(table_path: str):
     return write
 
 
-def read_keyed_table(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+def read_keyed_table(
+    spark: SparkSession, table_path: str, keys: Sequence[str], schema: T.StructType
+) -> DataFrame:
     """The current rows of a change-log table: each key's row from its latest batch.
 
-    The batch number comes from the ``batch_id=N`` folder names.
+    The batch number comes from the ``batch_id=N`` folder names. Before the
+    first batch has been written the table is empty.
     """
-    log = spark.read.parquet(table_path)
-    values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    try:
+        log = spark.read.schema(with_batch).parquet(table_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("_row")
     )
@@ -146,10 +157,10 @@ def start_latest_bars(
 
 def read_feed_summary(spark: SparkSession, table_path: str) -> DataFrame:
     """The current summary table written by :func:`start_feed_summary`."""
-    cols = [f.name for f in TICKER_SUMMARY.fields]
-    return read_keyed_table(spark, table_path, ["ticker"]).select(*cols)
+    cols = TICKER_SUMMARY.fieldNames()
+    return read_keyed_table(spark, table_path, ["ticker"], TICKER_SUMMARY).select(*cols)
 
 
 def read_latest_bars(spark: SparkSession, table_path: str) -> DataFrame:
     """The current latest-bar table written by :func:`start_latest_bars`."""
-    return read_keyed_table(spark, table_path, ["ticker", "date"]).select(*PRICE_COLUMNS, "seq")
+    return read_keyed_table(spark, table_path, ["ticker", "date"], LATEST_BARS).select(*PRICE_COLUMNS, "seq")
