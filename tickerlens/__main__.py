@@ -35,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name, help=help_text)
         p.add_argument("--input", required=True, help="input table (Parquet folder or CSV file)")
         p.add_argument("--output", required=True, help="output folder, replaced if present")
-        p.add_argument("--format", default=None, help="input format, parquet or csv (default: by extension)")
+        p.add_argument(
+            "--format", default=None, help="input format: parquet, csv or text (default: by extension)"
+        )
         return p
 
 
@@ -75,9 +77,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "similar-pairs":
         jobs.similar_pairs_job(spark, args.input, args.output, args.year, args.tolerance, args.format)
     elif args.job == "feed-summary":
-        jobs.feed_ticker_summary_job(spark, args.input, args.output)
+        jobs.feed_ticker_summary_job(spark, args.input, args.output, args.format)
     elif args.job == "tuple-dump":
-        jobs.tuple_dump_to_csv_job(spark, args.input, args.output)
+        jobs.tuple_dump_to_csv_job(spark, args.input, args.output, args.format)
     elif args.job in ("summary-stream", "latest-bars-stream"):
         start = streams.start_feed_summary if args.job == "summary-stream" else streams.start_latest_bars
         query = start(

@@ -104,13 +104,16 @@ def similar_pairs_job(
     return _write_and_read(report, output_path, SIMILAR_PAIRS, PAIR_ORDER)
 
 
-def feed_ticker_summary_job(spark: SparkSession, feed_path: str, output_path: str) -> DataFrame:
+def feed_ticker_summary_job(
+    spark: SparkSession, feed_path: str, output_path: str, fmt: str | None = None
+) -> DataFrame:
     """Lifetime summary per ticker from landed price lines, written as CSV.
 
     Lines are parsed with the fixed price schema; headers, blank and
-    malformed lines are dropped.
+    malformed lines are dropped. ``fmt`` is ``parquet`` for a table of
+    lines or ``text`` for plain files (default: by the path's extension).
     """
-    lines = read_lines(spark, feed_path)
+    lines = read_lines(spark, feed_path, fmt)
     rows = parse_price_lines(lines, keep=_line_keys(lines))
     return _write_and_read(ticker_summary(rows), output_path, TICKER_SUMMARY, summary_order())
 
@@ -127,9 +130,11 @@ def company_file_load_job(spark: SparkSession, lines_path: str, table_path: str)
     return materialize(parse_company_lines(lines, keep=_line_keys(lines)), table_path)
 
 
-def tuple_dump_to_csv_job(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
+def tuple_dump_to_csv_job(
+    spark: SparkSession, dump_path: str, output_path: str, fmt: str | None = None
+) -> DataFrame:
     """Convert saved tuple-notation records into CSV with a header at ``output_path``."""
-    lines = read_lines(spark, dump_path)
+    lines = read_lines(spark, dump_path, fmt)
     if "line_no" not in lines.columns:
         lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
     rows = parse_tuple_lines(lines)
