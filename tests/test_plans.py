@@ -47,3 +47,15 @@ def test_pair_joins_are_equi_joins(spark, name):
     text = plan_text(getattr(queries, name)(spark, FOLDER))
     assert "NestedLoopJoin" not in text
     assert "CartesianProduct" not in text
+
+
+@pytest.mark.parametrize("name", ["ticker_summary", "sector_year_report", "ticker_year_summary", "duplicate_quote_days"])
+def test_aggregations_combine_before_the_shuffle(spark, name):
+    text = plan_text(getattr(queries, name)(spark, FOLDER))
+    assert "partial_" in text
+
+
+def test_tagged_prices_broadcast_the_small_sector_list(spark):
+    text = plan_text(queries.sector_tagged_prices(spark, FOLDER))
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
