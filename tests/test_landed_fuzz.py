@@ -1,15 +1,17 @@
-"""Random price lines against a plain-Python statement of the parsing rules.
+"""Random landed lines against plain-Python statements of the parsing rules.
 
 All lines are generated for the test; many are deliberately malformed.
 """
 
 from __future__ import annotations
 
+import ast
 import datetime as dt
 import random
 import re
 
 from tickerlens.sources.landed import classify_price_lines, parse_company_lines
+from tickerlens.sources.tuple_dump import parse_tuple_lines
 
 TOKENS = [
     "", "1", "12.5", "-3.25", "0", "-0", "007.10", "1.", ".5", "1.2.3", "N/A", "-", "null", "1e5", " 4", "+2",
@@ -128,3 +130,29 @@ def test_company_parser_matches_the_rule(spark):
     got = {r.line_no: [r.ticker, r.exchange, r.name, r.sector, r.industry] for r in parse_company_lines(df).collect()}
     expected = {i: v for i, line in enumerate(lines) if (v := reference_company(line)) is not None}
     assert got == expected
+
+
+def test_tuple_records_match_python_literals(spark):
+    rng = random.Random(11)
+    words = ["HEALTH CARE", "FINANCE", " PADDED ", "CONSUMER  GOODS", "ÉNERGIE", "a b c"]
+    lines = []
+    for _ in range(500):
+        if rng.random() < 0.1:
+            lines.append(rng.choice(["", "   ", "\t"]))
+            continue
+        ticker = rng.choice(["'AAA'", "'BB.B'", "'x y'", "None"])
+        close = rng.choice(["None", repr(round(rng.uniform(0, 500), 4)), "20.0", "7"])
+        volume = rng.choice(["None", repr(float(rng.randint(0, 10**9)))])
+        date = rng.choice(["None", f"'{dt.date(2009, 1, 1) + dt.timedelta(days=rng.randint(0, 3650))}'"])
+        sector = rng.choice(["None", *[f"'{w}'" for w in words]])
+        sep = rng.choice([", ", ",", " , "])
+        lines.append("(" + sep.join([ticker, close, volume, date, sector]) + ")" + rng.choice(["", "  "]))
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.ticker, r.close, r.volume, r.date, r.sector) for r in parse_tuple_lines(df).collect()}
+    expected = {}
+    for i, line in enumerate(lines):
+        if not line.strip():
+            continue
+        t, c, v, d, s = ast.literal_eval(line.strip())
+        expected[i] = (t, None if c is None else float(c), v, None if d is None else dt.date.fromisoformat(d), s)
+    assert got == expected
