@@ -6,7 +6,9 @@ Every line here is made up for the tests, including the deliberately broken ones
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from tickerlens.plans.jobs import feed_quarantine_job, loaded_price_rows
 from tickerlens.sources.landed import (
     loadable_price_lines,
     parse_company_lines,
@@ -124,3 +126,14 @@ def test_tuple_records(spark):
         (3, "EFG", None, 12.0, dt.date(2011, 2, 3), "CONSUMER  GOODS"),
         (4, "ABCD", 20.0, 1500.0, dt.date(2010, 1, 4), "HEALTH CARE"),
     ]
+
+
+def test_quarantine_job_splits_every_line_once(spark, workdir):
+    source = os.path.join(workdir, "feed.parquet")
+    feed_df(spark).write.parquet(source)
+    out = os.path.join(workdir, "classified")
+    quarantined = {r.line_no: r.reason for r in feed_quarantine_job(spark, source, out).collect()}
+    loaded = {r.line_no for r in loaded_price_rows(spark, out).collect()}
+    assert quarantined == {r.line_no: r.reason for r in quarantine_price_lines(feed_df(spark)).collect()}
+    assert loaded == {r.line_no for r in loadable_price_lines(feed_df(spark)).collect()}
+    assert loaded.isdisjoint(quarantined) and len(loaded) + len(quarantined) == len(FEED_LINES) - 2

@@ -18,8 +18,16 @@ from tickerlens.operators.sectors import sector_member_years, sector_year_measur
 from tickerlens.plans.pairs import PAIR_ORDER, similar_pairs
 from tickerlens.plans.sector_report import REPORT_ORDER, sector_year_report
 from tickerlens.plans.summary import ticker_summary
-from tickerlens.schemas import SECTOR_YEAR_REPORT, SIMILAR_PAIRS, TICKER_SUMMARY
-from tickerlens.sources.landed import parse_company_lines, parse_price_lines
+from tickerlens.schemas import PRICE_COLUMNS, SECTOR_YEAR_REPORT, SIMILAR_PAIRS, TICKER_SUMMARY
+from tickerlens.sources.landed import (
+    BAD_VALUE,
+    BLANK,
+    FIELD_COUNT,
+    OK,
+    classify_price_lines,
+    parse_company_lines,
+    parse_price_lines,
+)
 from tickerlens.sources.sinks import materialize, read_report, write_report
 from tickerlens.sources.tables import read_companies, read_lines, read_prices
 from tickerlens.sources.tuple_dump import parse_tuple_lines
@@ -124,6 +132,28 @@ def price_file_load_job(spark: SparkSession, feed_path: str, table_path: str) ->
     return materialize(parse_price_lines(lines, keep=_line_keys(lines)), table_path)
 
 
+def feed_quarantine_job(spark: SparkSession, feed_path: str, output_path: str) -> DataFrame:
+    """Split landed price lines into loaded rows and quarantined lines in one pass.
+
+    Every line is classified once and written to ``output_path`` partitioned
+    by its kind (``kind=ok`` holds the loaded price rows; ``blank``,
+    ``field_count`` and ``bad_value`` the quarantined lines; headers are set
+    apart in ``kind=header``). Returns the quarantine: ``seq, file_name,
+    line_no, line, reason`` with the untrimmed line text.
+    """
+    classified = classify_price_lines(read_lines(spark, feed_path, "parquet"))
+    classified.write.mode("overwrite").partitionBy("kind").parquet(output_path)
+    stored = spark.read.parquet(output_path)
+    failed = stored.where(F.col("kind").isin(BLANK, FIELD_COUNT, BAD_VALUE))
+    return failed.select("seq", "file_name", "line_no", "line", F.col("kind").alias("reason"))
+
+
+def loaded_price_rows(spark: SparkSession, output_path: str) -> DataFrame:
+    """The loaded price rows written by :func:`feed_quarantine_job`."""
+    stored = spark.read.parquet(output_path)
+    return stored.where(F.col("kind") == F.lit(OK)).select("seq", "file_name", "line_no", *PRICE_COLUMNS)
+
+
 def company_file_load_job(spark: SparkSession, lines_path: str, table_path: str) -> DataFrame:
     """Load landed company lines into the typed company table at ``table_path``, replacing it."""
     lines = read_lines(spark, lines_path)

@@ -15,7 +15,6 @@ from tickerlens.operators import quality, sectors
 from tickerlens.plans import jobs, pairs, sector_report, summary
 from tickerlens.session import scratch_path
 from tickerlens.sources import landed
-from tickerlens.sources.sinks import materialize
 from tickerlens.sources.tables import read_companies, read_prices
 from tickerlens.streaming import feed as feed_streams
 
@@ -244,13 +243,10 @@ def company_file_load(spark: SparkSession, folder: str) -> DataFrame:
 def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Landed price lines that cannot be loaded, with the reason.
 
-    The quarantine and the loadable rows are both stored as tables; the
-    quarantine table is returned.
+    One pass stores every classified line (loaded rows and quarantined lines
+    side by side); the quarantine is returned.
     """
-    feed = _lines(spark, folder, "quote_feed")
-    base = scratch_path(spark, "quarantine")
-    materialize(landed.loadable_price_lines(feed), f"{base}/prices")
-    return materialize(landed.quarantine_price_lines(feed), f"{base}/quarantine")
+    return jobs.feed_quarantine_job(spark, table_path(folder, "quote_feed"), scratch_path(spark, "quarantine"))
 
 
 def feed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
