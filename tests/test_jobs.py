@@ -78,3 +78,13 @@ def test_command_line_summary(spark, workdir):
     out = os.path.join(workdir, "cli-summary")
     assert cli(["ticker-summary", "--input", f"{SMALL}/quotes.parquet", "--output", out]) == 0
     assert read_report(spark, out, TICKER_SUMMARY).count() == read_prices(spark, f"{SMALL}/quotes.parquet").select("ticker").distinct().count()
+
+
+def test_quote_merge_rerun_gives_the_same_table(spark, workdir):
+    quotes, feed = f"{SMALL}/quotes.parquet", f"{SMALL}/quote_feed.parquet"
+    out = os.path.join(workdir, "merged")
+    first = sorted(map(tuple, jobs.quote_feed_upsert_job(spark, quotes, feed, out).collect()), key=repr)
+    second = sorted(map(tuple, jobs.quote_feed_upsert_job(spark, quotes, feed, out).collect()), key=repr)
+    assert first == second
+    keys = {(r[0], r[-1]) for r in first}
+    assert len(first) >= len(keys)
