@@ -48,14 +48,18 @@ def smallest_linked(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def connected_groups(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id is connected to, as (id, group_id).
 
-    ``links`` has two id columns, a and b. Every round, ids take over the
-    smallest group among their neighbours, then the group of that group, so
-    the rounds grow with the logarithm of the longest chain. Each round's
-    result is stored in the checkpoint folder.
+    ``links`` has two id columns, a and b, with few different b for each a.
+    First all ids that one a is linked to are linked to the smallest of them
+    instead: where many a share their b, this leaves about one link an id.
+    Every round, ids then take over the smallest group among their
+    neighbours, and the group of that group, so the rounds grow with the
+    logarithm of the longest chain. Each round's result is stored in the
+    checkpoint folder.
     """
-    both = cut_lineage(
-        links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
-    )
+    reached = links.groupBy("a").agg(F.collect_set("b").alias("reached")).withColumn("b", F.array_min("reached"))
+    among = reached.select("b", "reached").distinct().select(F.explode("reached").alias("a"), "b")
+    fewer = reached.select("a", "b").union(among).where("a <> b")
+    both = cut_lineage(fewer.union(fewer.select("b", "a")).distinct())
     groups = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("group_id")))
     while True:
         near = (
