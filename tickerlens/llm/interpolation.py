@@ -33,7 +33,7 @@ from tickerlens.llm.labelled import fold
 from tickerlens.llm.words import VISIBLE, find_words, mix, stored, text_slices
 
 FOLDS, HELD_OUT_FOLD = 7, 2
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BUCKETS = 12  # of contexts, by the power of 4 of their frequency
 STEPS = 8  # of a probability, for each factor of e, in the held-out counts
 END = np.uint64(0x5EED0F7E87)  # stands for the end of a text
