@@ -47,11 +47,10 @@ def with_score(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], text_co
     return docs.select(*kept).mapInArrow(add, StructType([docs.schema[c] for c in kept] + [StructField("score", DoubleType())]))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
-    """Weights and intercept of a logistic regression, both classes weighing the same."""
+def fit_logistic(features: np.ndarray, labels: np.ndarray, share: float = 0.5, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
+    """Weights and intercept of a logistic regression, the rows with label 1 weighing ``share`` of all."""
     inputs = np.column_stack([features, np.ones(len(features))])
-    share = np.bincount(labels, minlength=2).clip(1)
-    weight = 0.5 / share[labels]
+    weight = (np.array([1 - share, share]) / np.bincount(labels, minlength=2).clip(1))[labels]
     weights = np.zeros(inputs.shape[1])
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))

@@ -22,8 +22,10 @@ from tickerlens.llm.labelled import HELD_OUT_FOLDS, fit_logistic, fold, sample_t
 from tickerlens.llm.words import Words, find_words, mix, text_slices
 
 SAMPLE_PER_CLASS = 4_000
+TOXIC_SHARE = 0.3  # of texts, as far as the score is to assume
 DISCOUNT = 5.0
 PASSAGE_WORDS = 12
+CLEAR = 1.5  # log ratio from which a word speaks clearly for a toxic text
 TOXIC_FROM = 0.5
 
 
@@ -59,7 +61,7 @@ class ToxicityModel:
         fitting = np.arange(len(texts)) % 4 != 0
         self._count([t for t, f in zip(texts, fitting, strict=True) if f], labels[fitting], discount)
         self.weights = fit_logistic(
-            self.features(pa.array([t for t, f in zip(texts, fitting, strict=True) if not f], pa.string())), labels[~fitting]
+            self.features(pa.array([t for t, f in zip(texts, fitting, strict=True) if not f], pa.string())), labels[~fitting], TOXIC_SHARE
         )
 
     def _count(self, texts: list[str], labels: np.ndarray, discount: float) -> None:
@@ -103,7 +105,11 @@ class ToxicityModel:
         self.of_pair = Lookup(pairs[first][kept], ratio(double)[kept], np.nan)
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Of each text the mean log ratio of its words, the same by its standard error, and that of its most toxic passage."""
+        """What is compared of each text.
+
+        The mean log ratio of its words, the same by its standard error, the
+        mean by which words exceed CLEAR, and the ratio of its most toxic passage.
+        """
         rows = []
         for _, _, data, offsets in text_slices(texts):
             words = find_words(data, offsets)
@@ -114,6 +120,8 @@ class ToxicityModel:
             sums = np.concatenate([[0.0], np.cumsum(ratios)])
             counts = np.diff(words.first)
             own = sums[words.first[1:]] - sums[words.first[:-1]]
+            clear = np.concatenate([[0.0], np.cumsum(np.clip(ratios - CLEAR, 0, CLEAR))])
+            clear = clear[words.first[1:]] - clear[words.first[:-1]]
             last = np.repeat(words.first[1:], counts)
             passages = (sums[np.minimum(np.arange(len(ratios)) + PASSAGE_WORDS, last)] - sums[:-1]) / PASSAGE_WORDS
             full = np.flatnonzero(counts)
@@ -121,8 +129,8 @@ class ToxicityModel:
             if len(full):
                 peak[full] = np.maximum.reduceat(passages, words.first[full])
             size = np.maximum(counts, 1)
-            rows.append(np.stack([own / size, own / np.sqrt(size), peak], axis=1))
-        return np.concatenate(rows) if rows else np.zeros((0, 3))
+            rows.append(np.stack([own / size, own / np.sqrt(size), 100 * clear / (size + PASSAGE_WORDS), peak], axis=1))
+        return np.concatenate(rows) if rows else np.zeros((0, 4))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is toxic, from 0 to 1."""
