@@ -56,7 +56,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     logarithm of the longest chain. Each round's result is stored in the
     checkpoint folder.
     """
-    reached = links.groupBy("a").agg(F.collect_set("b").alias("reached")).withColumn("b", F.array_min("reached"))
+    reached = cut_lineage(links.groupBy("a").agg(F.collect_set("b").alias("reached"))).withColumn("b", F.array_min("reached"))
     among = reached.select("b", "reached").distinct().select(F.explode("reached").alias("a"), "b")
     fewer = reached.select("a", "b").union(among).where("a <> b")
     both = cut_lineage(fewer.union(fewer.select("b", "a")).distinct())

@@ -36,7 +36,8 @@ RECALL = 0.99
 TOKENS = 128
 DEPTH = 3
 BUCKET_ROWS = 128
-BLOCK_ROWS = 256
+TOKEN_BLOCK_ROWS = 512  # compared with as many others at once, by tokens
+BLOCK_ROWS = 256  # and by whole sets
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1 << 20, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -228,7 +229,7 @@ def similar_texts(docs: DataFrame, id_column: str, text_column: str, similarity:
     # Three standard deviations below the threshold, as tokens only estimate the similarity.
     limit = similarity - 3 * math.sqrt(similarity * (1 - similarity) / TOKENS)
     likely = (
-        _in_blocks(buckets, "path", "size", BUCKET_ROWS)
+        _in_blocks(buckets, "path", "size", TOKEN_BLOCK_ROWS)
         .join(tokens, "id")
         .select("task", "id", "side", "tokens")
         .repartition("task")
