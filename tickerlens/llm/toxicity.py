@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickerlens.llm.labelled import HELD_OUT_FOLDS, fit_logistic, fold, sample_texts, with_score
 from tickerlens.llm.words import Words, find_words, mix, text_slices
 
-SAMPLE_PER_CLASS = 4_000
+SAMPLE_PER_CLASS = 2_500
 TOXIC_SHARE = 0.3  # of texts, as far as the score is to assume
 DISCOUNT = 5.0
 PASSAGE_WORDS = 12
