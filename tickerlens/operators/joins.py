@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 # Buckets a hot key of the large side is split into when the small side is too big to broadcast.
 SALT_BUCKETS = 16
+# Joins whose result is the same however often the small side is copied into buckets.
+SAFE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def keyed_join(
@@ -29,8 +31,11 @@ def keyed_join(
     by a hash of its columns (the same row always lands in the same bucket,
     so a retried task reproduces its output) and ``small`` is copied into
     every bucket; a key holding a large share of ``big`` is then spread over
-    ``salt_buckets`` tasks.
+    ``salt_buckets`` tasks. ``how`` must be a join that returns unmatched
+    rows of ``big`` only: copies of ``small`` would return its own repeatedly.
     """
+    if how not in SAFE_JOINS:
+        raise ValueError(f"how must be one of {', '.join(SAFE_JOINS)}, not {how!r}")
     keys = list(keys)
     if small.count() <= broadcast_rows:
         return big.join(F.broadcast(small), keys, how)

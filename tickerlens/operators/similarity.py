@@ -46,6 +46,8 @@ DEFAULT_GRID_MONTHS = (0, 3, 6, 9)
 DEFAULT_CELL_CAPACITY = 2000
 # Relative widening of the cells so rounding at a cell edge loses no pair.
 EDGE_MARGIN = 1e-6
+# Cells on either side of zero: few enough for a cell's number to be exact.
+MOST_CELLS = 1e12
 
 
 def _check_tolerance(tolerance: float) -> None:
@@ -180,7 +182,8 @@ def grid_candidates(
         sides = [F.lit(0) for _ in dims]
     else:
         width = 2.0 * tolerance * (1.0 + EDGE_MARGIN)
-        scaled = [F.col(d) / F.lit(width) for d in dims]
+        # Beyond MOST_CELLS all values share the outermost cell; whoever is close stays close.
+        scaled = [F.greatest(F.lit(-MOST_CELLS), F.least(F.lit(MOST_CELLS), F.col(d) / F.lit(width))) for d in dims]
         cells = [F.floor(s) for s in scaled]
         sides = [F.when(s - F.floor(s) < F.lit(0.5), F.lit(-1)).otherwise(F.lit(1)) for s in scaled]
     cell_names = [f"_cell{j}" for j in range(k)]

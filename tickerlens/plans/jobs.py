@@ -143,7 +143,7 @@ def feed_quarantine_job(spark: SparkSession, feed_path: str, output_path: str) -
     """
     classified = classify_price_lines(read_lines(spark, feed_path, "parquet"))
     classified.write.mode("overwrite").partitionBy("kind").parquet(output_path)
-    stored = spark.read.parquet(output_path)
+    stored = spark.read.schema(classified.schema).parquet(output_path)
     failed = stored.where(F.col("kind").isin(BLANK, FIELD_COUNT, BAD_VALUE))
     return failed.select("seq", "file_name", "line_no", "line", F.col("kind").alias("reason"))
 

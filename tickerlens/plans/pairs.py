@@ -110,7 +110,8 @@ def similar_pairs(
     pairs = profile_pairs(
         prices, year, tolerance, inclusive, both_directions, price, days, scale, grid_months, cell_capacity
     )
-    out = pair_months(pairs).orderBy(*PAIR_ORDER)
+    # Sorting samples its input first; the stored pairs spare the join a second run.
+    out = pair_months(cut_lineage(pairs)).orderBy(*PAIR_ORDER)
     return out.limit(limit) if limit is not None else out
 
 
@@ -119,31 +120,31 @@ def similar_pairs_by_year(prices: DataFrame, tolerance: float = 0.5, inclusive:
     pairs = profile_pairs(prices, None, tolerance, inclusive)
     return pair_months(pairs, group_cols=("year",)).select(
         F.col("year").cast("int").alias("year"), "ticker_a", "ticker_b", "month", "pct_a", "pct_b"
-    ).orderBy("year", *PAIR_ORDER)
+    )
 
 
 def similar_pairs_nested(prices: DataFrame, year: int = 2017, tolerance: float = 0.5) -> DataFrame:
     """One row per similar pair with a map from month to ``[pct_a, pct_b]``."""
     pairs = profile_pairs(prices, year, tolerance)
-    return pair_month_map(pairs).orderBy("ticker_a", "ticker_b")
+    return pair_month_map(pairs)
 
 
 def similar_pairs_labelled(prices: DataFrame, year: int = 2017, tolerance: float = 0.5) -> DataFrame:
     """Similar pair rows labelled ``A - B`` with month abbreviations."""
     pairs = profile_pairs(prices, year, tolerance)
-    return label_pairs(pair_months(pairs).orderBy(*PAIR_ORDER))
+    return label_pairs(pair_months(pairs))
 
 
 def year_profiles_report(prices: DataFrame, year: int = 2017) -> DataFrame:
     """``ticker, profile`` for every ticker with a change in each month of ``year``."""
-    return year_profiles(prices, year).select("ticker", "profile").orderBy("ticker")
+    return year_profiles(prices, year).select("ticker", "profile")
 
 
 def similar_profile_pairs(prices: DataFrame, year: int = 2017, tolerance: float = 0.5) -> DataFrame:
     """``ticker_a, ticker_b, profile_a, profile_b`` for every similar pair."""
     return profile_pairs(prices, year, tolerance).select(
         "ticker_a", "ticker_b", "profile_a", "profile_b"
-    ).orderBy("ticker_a", "ticker_b")
+    )
 
 
 def month_matches(prices: DataFrame, year: int = 2017, tolerance: float = 0.5) -> DataFrame:
@@ -164,12 +165,24 @@ def twelve_month_pairs(prices: DataFrame, year: int = 2017, tolerance: float = 0
     pairs = profile_pairs(prices, year, tolerance, both_directions=True)
     return pairs.select(
         "ticker_a", "ticker_b", matching_months(tolerance).alias("months")
-    ).orderBy("ticker_a", "ticker_b")
+    )
+
+
+def pairs_by_tolerance(prices: DataFrame, tolerances: Sequence[float], year: int = 2017) -> DataFrame:
+    """``tolerance, pairs``: how many pairs are similar at each tolerance, from one join at the widest."""
+    pairs = profile_pairs(prices, year, max(tolerances))
+    apart = F.array_max(F.zip_with("profile_a", "profile_b", lambda a, b: F.abs(a - b)))
+    counts = pairs.select(apart.alias("apart")).agg(
+        *[F.count_if(F.col("apart") <= F.lit(t)).alias(f"within_{i}") for i, t in enumerate(tolerances)]
+    )
+    rows = F.array(*[F.struct(F.lit(t).alias("tolerance"), F.col(f"within_{i}").alias("pairs")) for i, t in enumerate(tolerances)])
+    return counts.select(F.inline(rows))
 
 
 __all__ = [
     "MONTH_EDGE_DAYS",
     "month_matches",
+    "pairs_by_tolerance",
     "profile_pairs",
     "similar_pairs",
     "similar_pairs_by_year",

@@ -190,6 +190,11 @@ def similar_pairs_nested(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.similar_pairs_nested(_quotes(spark, folder))
 
 
+def similar_pairs_tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of similar 2017 pairs at each tolerance from 0.1 to 1.0, to choose one before a long run."""
+    return pairs.pairs_by_tolerance(_quotes(spark, folder), [i / 10 for i in range(1, 11)])
+
+
 def similar_pairs_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Similar 2017 pairs with ``A - B`` labels and month abbreviations."""
     return pairs.similar_pairs_labelled(_quotes(spark, folder))

@@ -173,7 +173,7 @@ def parse_company_lines(
     for i, name in enumerate(COMPANY_COLUMNS, start=1):
         raw = F.regexp_extract(line, COMPANY_RECORD, i)
         quoted = raw.startswith('"')
-        inner = F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')
+        inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"')
         value = F.when(quoted, inner).otherwise(raw)
         cols.append(_empty_to_null(value).alias(name))
     parsed = valid.select(*keep, *cols)

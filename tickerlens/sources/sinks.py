@@ -8,10 +8,14 @@ leaves no partial table behind as committed output.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlens.session import scratch_path
+
 
 def write_report(
     df: DataFrame,
@@ -77,10 +81,24 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as a Parquet table at ``path`` (replacing it) and return a scan of it.
 
     The returned frame reads the stored files, so later steps do not
-    recompute ``df`` and its lineage is cut.
+    recompute ``df`` and its lineage is cut. If ``df`` itself reads from
+    ``path``, it is first stored whole in the shared checkpoint folder, so
+    that replacing the table can't destroy what it is made from; should the
+    job stop while replacing, that copy is still there.
     """
+    if _reads_from(df, path):
+        staged = scratch_path(df.sparkSession, "staged-table")
+        df.write.parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _reads_from(df: DataFrame, path: str) -> bool:
+    """Whether any file that ``df`` reads lies at or below ``path``."""
+    target = urlsplit(path).path.rstrip("/")
+    files = (unquote(urlsplit(file).path) for file in df.inputFiles())
+    return any(file == target or file.startswith(f"{target}/") for file in files)
 
 
 def load_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:

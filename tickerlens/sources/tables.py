@@ -26,7 +26,7 @@ def read_table(
 ) -> DataFrame:
     """Read a table in Parquet or CSV and cast it to ``schema``'s columns and types."""
     kind = _format_of(path, fmt)
-    if kind == "csv":
+    if kind in ("csv", "text"):
         return read_csv_table(spark, path, schema)
     df = spark.read.parquet(path)
     return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])

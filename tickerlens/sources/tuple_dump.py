@@ -19,7 +19,7 @@ from tickerlens.schemas import JOINED_RECORDS
 def _value(field: Column) -> Column:
     """The text of one tuple element: quoted text unquoted, ``None`` as NULL."""
     v = strip_outer_space(field)
-    quoted = F.regexp_extract(v, r"^'(.*)'$", 1)
+    quoted = F.regexp_extract(v, r"(?s)^'(.*)'\z", 1)
     return F.when(v == F.lit("None"), F.lit(None).cast("string")).when(v.startswith("'"), quoted).otherwise(v)
 
 

@@ -58,10 +58,13 @@ def _changelog_writer(table_path: str):
 
 
 def read_keyed_table(
-    spark: SparkSession, table_path: str, keys: Sequence[str], schema: T.StructType
+    spark: SparkSession, table_path: str, keys: Sequence[str], schema: T.StructType, order: Sequence[str] = ()
 ) -> DataFrame:
     """The current rows of a change-log table: each key's row from its latest batch.
 
+    With ``order`` the row with the largest values of those columns wins
+    instead, which also holds when a new checkpoint restarts the batch numbers.
+
     The batch number comes from the ``batch_id=N`` folder names. Before the
     first batch has been written the table is empty.
     """
@@ -72,7 +75,7 @@ def read_keyed_table(
         return spark.createDataFrame([], schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(
-        F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("_row")
+        F.max(F.struct(*order, BATCH_COLUMN, *[c for c in values if c not in order])).alias("_row")
     )
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
@@ -163,4 +166,4 @@ def read_feed_summary(spark: SparkSession, table_path: str) -> DataFrame:
 
 def read_latest_bars(spark: SparkSession, table_path: str) -> DataFrame:
     """The current latest-bar table written by :func:`start_latest_bars`."""
-    return read_keyed_table(spark, table_path, ["ticker", "date"], LATEST_BARS).select(*PRICE_COLUMNS, "seq")
+    return read_keyed_table(spark, table_path, ["ticker", "date"], LATEST_BARS, order=["seq"]).select(*PRICE_COLUMNS, "seq")
