@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.graphs import connected_groups, smallest_linked, whole_groups
 from tickerlens.llm.words import find_words, mix, shingles, stored, text_slices
+from tickerlens.operators.joins import keyed_join
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -36,7 +37,7 @@ RECALL = 0.99
 TOKENS = 128
 DEPTH = 3
 BUCKET_ROWS = 128
-TOKEN_BLOCK_ROWS = 512  # compared with as many others at once, by tokens
+TOKEN_BLOCK_ROWS = 1024  # compared with as many others at once, by tokens
 BLOCK_ROWS = 256  # and by whole sets
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1 << 20, 1 << 31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -239,7 +240,8 @@ def similar_texts(docs: DataFrame, id_column: str, text_column: str, similarity:
     groups = connected_groups(likely)
 
     sized = groups.join(groups.groupBy("group_id").agg(F.count("*").alias("size")), "group_id")
-    members = sized.join(tokens.select("id", "copies"), "id").join(texts, "id")
+    members = stored(sized.join(tokens.select("id", "copies"), "id"), "candidates")
+    members = keyed_join(texts, members, ["id"])  # where candidates are few, texts aren't shuffled
     sets = members.select("id", "group_id", "size", "copies", "text").mapInArrow(
         _shingle_sets, "id long, group_id long, size long, copies long, shingles binary"
     )
