@@ -12,6 +12,7 @@ from tickerlens.operators.similarity import (
     monthly_matches,
     monthly_profiles,
     similarity_join,
+    split_hot_cells,
     widest_months,
 )
 
@@ -136,3 +137,14 @@ def test_any_grid_months_give_the_same_pairs(spark, months):
     profiles = random_profiles(12, 50, 0.5)
     got = similarity_join(to_df(spark, profiles), 0.5, group_cols=("year",), grid_months=months, cell_capacity=4)
     assert {(r.ticker_a, r.ticker_b) for r in got.collect()} == brute_force(profiles, 0.5, True, False)
+
+
+def test_a_cell_crowded_on_one_side_is_split(spark):
+    left = spark.range(1000).selectExpr("0 AS cell", "id AS t_a")
+    right = spark.range(30).selectExpr("0 AS cell", "id AS t_b")
+    for a, b, side in ((left, right, "a"), (right.toDF("cell", "t_a"), left.toDF("cell", "t_b"), "b")):
+        a, b = split_hot_cells(a, b, ["cell"], "t", 50)
+        met = a.join(b, ["cell", "_salt_a", "_salt_b"])
+        assert met.count() == met.select("t_a", "t_b").distinct().count() == 30_000
+        largest = max(r["count"] for r in met.groupBy("_salt_a", "_salt_b").count().collect())
+        assert largest <= 2 * 50 * 30, side

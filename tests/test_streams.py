@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from support import assert_rows_match, sf_dir
@@ -78,5 +80,13 @@ def test_stream_command_line(spark, workdir):
 
 
 def test_tables_read_empty_before_the_first_batch(spark, workdir):
-    assert streams.read_feed_summary(spark, os.path.join(workdir, "nothing")).count() == 0
-    assert streams.read_latest_bars(spark, os.path.join(workdir, "nothing")).columns == [*PRICE_COLUMNS, "seq"]
+    landing, table, checkpoint = (os.path.join(workdir, n) for n in ("landing", "table", "checkpoint"))
+    os.mkdir(landing)
+    streams.start_latest_bars(spark, landing, table, checkpoint).awaitTermination()
+    bars = streams.read_latest_bars(spark, table)
+    assert bars.columns == [*PRICE_COLUMNS, "seq"] and bars.count() == 0
+
+
+def test_a_mistyped_table_path_is_an_error(spark, workdir):
+    with pytest.raises(AnalysisException):
+        streams.read_feed_summary(spark, os.path.join(workdir, "nothing")).count()

@@ -155,6 +155,37 @@ def widest_months(profiles: DataFrame, k: int = len(DEFAULT_GRID_MONTHS), months
     return plan_grid(profiles, (), k, months=months)[0]
 
 
+def split_hot_cells(
+    left: DataFrame, right: DataFrame, cell: Sequence[str], id_col: str, capacity: int
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of crowded cells to buckets, so that no task compares a whole crowd.
+
+    Adds ``_salt_a`` and ``_salt_b`` to both sides, which then join on them
+    as well as on ``cell``. Each side of a cell gets its own number of
+    buckets, of about ``capacity`` rows: neighbours of a crowded cell are
+    crowded on the left side only. The broadcast list of crowded cells has at
+    most (left rows + right rows) / ``capacity`` entries.
+    """
+    sides = left.select(*cell, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
+        right.select(*cell, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
+    )
+    sizes = sides.groupBy(*cell).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    # A cell with an empty side has no candidates.
+    hot = sizes.where((F.greatest("_a", "_b") > F.lit(capacity)) & (F.least("_a", "_b") > 0)).select(
+        *cell, *[F.ceil(F.col(side) / F.lit(capacity)).alias(f"_buckets{side}") for side in ("_a", "_b")]
+    )
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_buckets, other_buckets = (F.coalesce(F.col(f"_buckets{side}"), F.lit(1)) for side in (own, other))
+        return rows.join(F.broadcast(hot), list(cell), "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(F.col(f"{id_col}{own}")), own_buckets).alias(f"_salt{own}"),
+            F.explode(F.sequence(F.lit(0).cast("long"), other_buckets - F.lit(1))).alias(f"_salt{other}"),
+        )
+
+    return dealt(left, "_a", "_b"), dealt(right, "_b", "_a")
+
+
 def grid_candidates(
     items: DataFrame,
     id_col: str,
@@ -216,29 +247,7 @@ def grid_candidates(
         right = right.withColumn("_salt_a", F.lit(0)).withColumn("_salt_b", F.lit(0))
         left = left.withColumn("_salt_a", F.lit(0)).withColumn("_salt_b", F.lit(0))
     else:
-        hot = (
-            right.groupBy(*group_cols, *cell_names)
-            .count()
-            .where(F.col("count") > F.lit(cell_capacity))
-            .select(*group_cols, *cell_names, F.ceil(F.col("count") / F.lit(cell_capacity)).alias("_buckets"))
-        )
-        hot = F.broadcast(hot)
-        buckets = F.coalesce(F.col("_buckets"), F.lit(1))
-        every_bucket = F.explode(F.sequence(F.lit(0), buckets - F.lit(1)))
-        right = right.join(hot, [*group_cols, *cell_names], "left").select(
-            *group_cols,
-            *[f"{c}_b" for c in payload],
-            *cell_names,
-            every_bucket.alias("_salt_a"),
-            F.pmod(F.xxhash64(F.col(f"{id_col}_b")), buckets).alias("_salt_b"),
-        )
-        left = left.join(hot, [*group_cols, *cell_names], "left").select(
-            *group_cols,
-            *[f"{c}_a" for c in payload],
-            *cell_names,
-            F.pmod(F.xxhash64(F.col(f"{id_col}_a")), buckets).alias("_salt_a"),
-            every_bucket.alias("_salt_b"),
-        )
+        left, right = split_hot_cells(left, right, [*group_cols, *cell_names], id_col, cell_capacity)
     joined = left.join(right, [*group_cols, *cell_names, "_salt_a", "_salt_b"], "inner")
     return joined.select(*group_cols, *[f"{c}_a" for c in payload], *[f"{c}_b" for c in payload])
 

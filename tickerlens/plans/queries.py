@@ -15,6 +15,7 @@ from tickerlens.operators import quality, sectors
 from tickerlens.plans import jobs, pairs, sector_report, summary
 from tickerlens.session import scratch_path
 from tickerlens.sources import landed
+from tickerlens.sources.sinks import write_report
 from tickerlens.sources.tables import read_companies, read_prices
 from tickerlens.streaming import feed as feed_streams
 
@@ -320,6 +321,15 @@ def sector_year_report_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sector_year_report_csv_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector-year report from prices and companies exported as CSV files, names intact."""
+    prices = write_report(_quotes(spark, folder), scratch_path(spark, "prices-csv"))
+    companies = write_report(_companies(spark, folder), scratch_path(spark, "companies-csv"))
+    return sector_report.sector_year_report(
+        read_prices(spark, prices, "csv"), read_companies(spark, companies, "csv")
+    )
+
+
 def similar_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     """The similar-pairs job, written to a fresh folder and read back."""
     return jobs.similar_pairs_job(spark, table_path(folder, "quotes"), scratch_path(spark, "pairs"))

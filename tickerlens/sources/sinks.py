@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.session import scratch_path
+from tickerlens.sources.csv_text import READ_OPTIONS
 
 
 def write_report(
@@ -58,18 +59,13 @@ def write_report(
 def read_report(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True
 ) -> DataFrame:
-    """Read a report written by :func:`write_report` back with its schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+    """Read a report written by :func:`write_report` back with its schema.
+
+    Text comes back unchanged, line breaks and empty text included. Each part
+    file is read by one task, as line breaks may stand inside fields.
+    """
+    reader = spark.read.schema(schema).options(**READ_OPTIONS)
+    return reader.options(header=header, sep=sep, multiLine=True, lineSep="\n").csv(path)
 
 
 def formatted_lines(df: DataFrame, template: str, *cols: str) -> DataFrame:

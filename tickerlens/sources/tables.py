@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.schemas import COMPANIES, PRICES
+from tickerlens.sources.csv_text import READ_OPTIONS
 from tickerlens.sources.landed import parse_price_lines
 
 
@@ -22,37 +23,35 @@ def _format_of(path: str, fmt: str | None) -> str:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None, line_breaks: bool = False
 ) -> DataFrame:
-    """Read a table in Parquet or CSV and cast it to ``schema``'s columns and types."""
+    """Read a table in Parquet or CSV and cast it to ``schema``'s columns and types.
+
+    ``line_breaks`` is for CSV, see :func:`read_csv_table`.
+    """
     kind = _format_of(path, fmt)
     if kind in ("csv", "text"):
-        return read_csv_table(spark, path, schema)
+        return read_csv_table(spark, path, schema, line_breaks=line_breaks)
     df = spark.read.parquet(path)
     return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: T.StructType, header: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = True, line_breaks: bool = False
 ) -> DataFrame:
     """Quote-aware CSV scan with a fixed schema.
 
     ``escape='"'`` reads doubled quotes inside quoted fields (``"ALPHA ""A"", INC."``)
     correctly; Spark's default escape character would split such fields.
     Values that do not parse as their column's type become NULL. A header line
-    repeated inside the data is dropped as well as the first one.
+    repeated inside the data is dropped as well as the first one. An empty
+    field is NULL, a quoted empty one is empty text. With ``line_breaks``
+    quoted fields may span lines; each file is then read by a single task.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    reader = spark.read.schema(schema).options(**READ_OPTIONS).option("header", header)
+    if line_breaks:
+        reader = reader.options(multiLine=True, lineSep="\n")
+    df = reader.csv(path)
     first = schema.fields[0].name
     return df.where(F.col(first).isNull() | (F.col(first) != F.lit(first)))
 
@@ -93,5 +92,5 @@ def read_prices(
 
 
 def read_companies(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The 5-column company table."""
-    return read_table(spark, path, COMPANIES, fmt)
+    """The 5-column company table; in CSV, quoted names may hold line breaks."""
+    return read_table(spark, path, COMPANIES, fmt, line_breaks=True)

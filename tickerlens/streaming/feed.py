@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlens.functions import pct_change, round_to
@@ -65,14 +64,12 @@ def read_keyed_table(
     With ``order`` the row with the largest values of those columns wins
     instead, which also holds when a new checkpoint restarts the batch numbers.
 
-    The batch number comes from the ``batch_id=N`` folder names. Before the
-    first batch has been written the table is empty.
+    The batch number comes from the ``batch_id=N`` folder names. The table is
+    empty from the start of its stream to the first batch; a path without a
+    table raises an error.
     """
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        log = spark.read.schema(with_batch).parquet(table_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    log = spark.read.schema(with_batch).parquet(table_path)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max(F.struct(*order, BATCH_COLUMN, *[c for c in values if c not in order])).alias("_row")
@@ -87,6 +84,9 @@ def _start(
     available_now: bool,
     name: str | None,
 ) -> StreamingQuery:
+    # An empty batch before all others, so that the table can be read from the start.
+    empty = updates.sparkSession.createDataFrame([], updates.schema)
+    empty.write.mode("ignore").parquet(f"{table_path}/{BATCH_COLUMN}=-1")
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
