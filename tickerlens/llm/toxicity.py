@@ -72,10 +72,12 @@ class ToxicityModel:
             earlier = np.concatenate([np.zeros(1, np.uint64), before[:-1]])[: len(before)]
             owner = np.repeat(labels[start:end], np.diff(words.first))
             found.append((before, words.hashes, pairs, owner, mix(pairs * np.uint64(3) + earlier + owner.astype(np.uint64))))
-        before, words, pairs, owner, places = (np.concatenate(part) for part in zip(*found, strict=True))
         # A pair counts once for each word that stands before it, so that copied passages count once.
-        _, once = np.unique(places, return_index=True)
-        before, words, pairs, owner = before[once], words[once], pairs[once], owner[once]
+        _, once = np.unique(np.concatenate([places for *_, places in found]), return_index=True)
+        columns = [list(column) for column in zip(*found, strict=True)][:4]
+        del found
+        # One column after another, so that no more than one is held twice.
+        before, words, pairs, owner = (np.concatenate(columns.pop(0))[once] for _ in range(4))
         _, first, pair = np.unique(pairs, return_index=True, return_inverse=True)
         counts = np.stack([np.bincount(pair[owner == c], minlength=len(first)) for c in (0, 1)]).astype(np.float64)
         vocabulary, word = np.unique(words[first], return_inverse=True)
@@ -94,15 +96,17 @@ class ToxicityModel:
         single = np.maximum(follows - discount, 0) / total + left * shared
         seen = per(context, counts, len(contexts))
         backoff = (per(context, np.minimum(counts, discount), len(contexts)) + discount) / (seen + discount)
+        # Other pairs are discounted whole, so they are as likely as their context and word alone say.
+        kept = np.flatnonzero((counts > discount).any(axis=0))
+        counts, context, word = counts[:, kept], context[kept], word[kept]
         double = np.maximum(counts - discount, 0) / (seen[:, context] + discount) + backoff[:, context] * single[:, word]
-        kept = (counts > discount).any(axis=0)
 
         def ratio(chances: np.ndarray) -> np.ndarray:
             return np.log(chances[1]) - np.log(chances[0])
 
         self.of_word = Lookup(vocabulary, ratio(single), float(np.log(left[1, 0] / left[0, 0])))
         self.of_context = Lookup(contexts, ratio(backoff), 0.0)
-        self.of_pair = Lookup(pairs[first][kept], ratio(double)[kept], np.nan)
+        self.of_pair = Lookup(pairs[first[kept]], ratio(double), np.nan)
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """What is compared of each text.
