@@ -88,3 +88,21 @@ def test_quote_merge_rerun_gives_the_same_table(spark, workdir):
     assert first == second
     keys = {(r[0], r[-1]) for r in first}
     assert len(first) >= len(keys)
+
+
+def test_table_commands_load_merge_in_place_and_quarantine(spark, workdir):
+    feed, lines = f"{SMALL}/quote_feed.parquet", f"{SMALL}/company_lines.parquet"
+    prices, companies, kinds = (os.path.join(workdir, n) for n in ("prices", "companies", "kinds"))
+    assert cli(["load-prices", "--input", feed, "--output", prices]) == 0
+    assert cli(["load-companies", "--input", lines, "--output", companies]) == 0
+    assert cli(["quarantine", "--input", feed, "--output", kinds]) == 0
+    assert spark.read.parquet(companies).count() > 0
+    assert jobs.loaded_price_rows(spark, kinds).count() > 0
+    for command, landed, table, keys in (
+        ("merge-prices", feed, prices, ["ticker", "date"]),
+        ("merge-companies", lines, companies, ["ticker"]),
+    ):
+        for _ in range(2):
+            assert cli([command, "--input", landed, "--table", table, "--output", table]) == 0
+        merged = spark.read.parquet(table).dropna(subset=keys)
+        assert merged.count() == merged.select(*keys).distinct().count() > 0

@@ -90,3 +90,21 @@ def test_tables_read_empty_before_the_first_batch(spark, workdir):
 def test_a_mistyped_table_path_is_an_error(spark, workdir):
     with pytest.raises(AnalysisException):
         streams.read_feed_summary(spark, os.path.join(workdir, "nothing")).count()
+
+
+def test_a_new_checkpoint_continues_the_tables(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    top = spark.read.parquet(FEED).agg(F.max("seq")).first()[0]
+    land(spark, landing, 0, top // 2)
+    tables = (
+        (streams.start_feed_summary, streams.read_feed_summary, expected_summary),
+        (streams.start_latest_bars, streams.read_latest_bars, expected_bars),
+    )
+    for start, _, _ in tables:
+        # Several batches, so that old ones with higher numbers remain beside the new.
+        start(spark, landing, os.path.join(workdir, start.__name__), os.path.join(workdir, f"old-{start.__name__}"), files_per_trigger=1).awaitTermination()
+    land(spark, landing, top // 2, top)
+    for start, read, expected in tables:
+        table = os.path.join(workdir, start.__name__)
+        start(spark, landing, table, os.path.join(workdir, f"new-{start.__name__}")).awaitTermination()
+        assert_rows_match(read(spark, table).collect(), expected(spark))

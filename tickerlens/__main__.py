@@ -7,6 +7,9 @@ Examples::
     python -m tickerlens similar-pairs --input prices.parquet --output out/pairs --year 2017
     python -m tickerlens feed-summary --input landed/quote_feed --output out/feed_summary
     python -m tickerlens tuple-dump --input dumps/join_object --output out/records
+    python -m tickerlens load-prices --input landed/quote_feed.parquet --output tables/prices
+    python -m tickerlens merge-prices --input landed/quote_feed.parquet --table tables/prices --output tables/prices
+    python -m tickerlens quarantine --input landed/quote_feed.parquet --output tables/classified_lines
     python -m tickerlens summary-stream --input landing/ --table tables/summary --checkpoint ck/summary
     python -m tickerlens latest-bars-stream --input landing/ --table tables/bars --checkpoint ck/bars --keep-running
 
@@ -51,6 +54,18 @@ def _parser() -> argparse.ArgumentParser:
     pairs.add_argument("--tolerance", type=float, default=0.5)
     job("feed-summary", "lifetime summary from landed price lines")
     job("tuple-dump", "tuple-notation records to CSV")
+    for name, help_text in (
+        ("load-prices", "price table from landed price lines"),
+        ("load-companies", "company table from landed company lines"),
+        ("quarantine", "landed price lines split into loaded rows and lines that can't be loaded"),
+        ("merge-prices", "price table with landed price lines merged in"),
+        ("merge-companies", "company table with landed company lines merged in"),
+    ):
+        p = sub.add_parser(name, help=help_text)
+        p.add_argument("--input", required=True, help="Parquet table of landed lines")
+        p.add_argument("--output", required=True, help="table folder, replaced if present")
+        if name.startswith("merge"):
+            p.add_argument("--table", required=True, help="table to merge into; may be the same folder as --output")
     for name, help_text in (
         ("summary-stream", "keep the lifetime summary table current from landed price files"),
         ("latest-bars-stream", "keep the latest bar per ticker and date current from landed price files"),
@@ -80,6 +95,16 @@ def main(argv: list[str] | None = None) -> int:
         jobs.feed_ticker_summary_job(spark, args.input, args.output, args.format)
     elif args.job == "tuple-dump":
         jobs.tuple_dump_to_csv_job(spark, args.input, args.output, args.format)
+    elif args.job == "load-prices":
+        jobs.price_file_load_job(spark, args.input, args.output)
+    elif args.job == "load-companies":
+        jobs.company_file_load_job(spark, args.input, args.output)
+    elif args.job == "quarantine":
+        jobs.feed_quarantine_job(spark, args.input, args.output)
+    elif args.job == "merge-prices":
+        jobs.quote_feed_upsert_job(spark, args.table, args.input, args.output)
+    elif args.job == "merge-companies":
+        jobs.company_upsert_job(spark, args.table, args.input, args.output)
     elif args.job in ("summary-stream", "latest-bars-stream"):
         start = streams.start_feed_summary if args.job == "summary-stream" else streams.start_latest_bars
         query = start(

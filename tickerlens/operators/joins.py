@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.session import cut_lineage
+
 # Largest row count of the small side that is broadcast (a few tens of MB for narrow rows).
 BROADCAST_ROWS = 1_000_000
 # Buckets a hot key of the large side is split into when the small side is too big to broadcast.
@@ -59,14 +61,15 @@ def hot_key_join(
     """Inner join of ``big`` to ``per_key`` (one row per key) that splits keys with many rows.
 
     ``per_key[rows_col]`` says how many rows of ``big`` carry the key; it
-    comes from the aggregate that built ``per_key``, so no extra pass is
-    needed. Keys with more than ``capacity`` rows are hot: their rows of
+    comes from the aggregate that built ``per_key``, which is stored once, as
+    it is read twice. Keys with more than ``capacity`` rows are hot: their rows of
     ``big`` are spread over ``ceil(rows / capacity)`` buckets by a hash of
     the row, and their ``per_key`` row is copied into each bucket. The hot
     list has at most ``rows(big) / capacity`` entries and is broadcast.
     ``rows_col`` is not part of the output.
     """
     keys = list(keys)
+    per_key = cut_lineage(per_key)
     hot = per_key.where(F.col(rows_col) > F.lit(capacity)).select(
         *keys, F.ceil(F.col(rows_col) / F.lit(capacity)).alias("_buckets")
     )

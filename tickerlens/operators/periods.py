@@ -117,17 +117,19 @@ def boundary_rows(
     """Every distinct price a ticker shows on the first and on the last date of each period.
 
     The boundary dates and the row count of each period come from one
-    map-side-combined aggregate. Rows are matched to their period's two
-    boundary dates with a :func:`hot_key_join` on the period, so a period
-    with very many rows (a ticker reported many times a day) is spread over
-    several tasks; the date test and the ``distinct`` follow.
+    map-side-combined aggregate. Rows are matched to the boundary dates with a
+    :func:`hot_key_join` on ticker and date, so that only rows of those dates
+    match, and a ticker reported very many times a day is spread over several
+    tasks. ``prices`` is read twice.
     """
     keys = ["ticker", *period_columns(period)]
     rows = with_period(usable_rows(prices, price), period).select(*keys, "date", price)
     bounds = rows.groupBy(*keys).agg(
         F.min("date").alias("_first"), F.max("date").alias("_last"), F.count(F.lit(1)).alias("_rows")
     )
-    matched = hot_key_join(rows, bounds, keys, "_rows", hot_rows)
+    # A period's row count is the most that one of its dates can have.
+    dates = bounds.withColumn("date", F.explode(F.array_distinct(F.array("_first", "_last"))))
+    matched = hot_key_join(rows, dates, [*keys, "date"], "_rows", hot_rows)
     edges = matched.select(
         *keys,
         "date",

@@ -145,15 +145,15 @@ def resent_lines(feed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Lines whose exact text already arrived at a smaller ``seq``, with that first ``seq``.
 
     The first arrival and the number of copies of each text come from one
-    aggregate that Spark combines map-side. Matching lines back to it is a
+    aggregate over a digest of the text, so that no line is shuffled whole. Matching lines back to it is a
     :func:`hot_key_join`, so a text delivered very many times (a third of
     all lines, say) is spread over several tasks instead of one.
     """
     text = strip_outer_space(F.col("line"))
     lines = feed.where((text != F.lit("")) & (F.split(text, ",", 2)[0] != F.lit("ticker")))
-    lines = lines.select("seq", "file_name", "line_no", "line")
-    first = lines.groupBy("line").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies"))
-    out = hot_key_join(lines, first, ["line"], "_copies", hot_rows).where(F.col("seq") > F.col("first_seq"))
+    lines = lines.select("seq", "file_name", "line_no", F.sha2("line", 256).alias("digest"))
+    first = lines.groupBy("digest").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies"))
+    out = hot_key_join(lines, first, ["digest"], "_copies", hot_rows).where(F.col("seq") > F.col("first_seq"))
     return out.select("seq", "file_name", "line_no", "first_seq")
 
 

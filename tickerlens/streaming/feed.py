@@ -5,20 +5,20 @@ their state in Spark's state store and emit, per micro-batch, only the keys
 that changed (``update`` mode). Each batch is written by ``foreachBatch``
 into its own ``batch_id=N`` folder of a change-log table, replacing that
 folder if the batch is retried, so a restart from the checkpoint neither
-loses nor doubles a batch. Reading the table takes each key's row from its
-latest batch (:func:`read_keyed_table`).
+loses nor doubles a batch. Readers merge all rows of a key by their values: the
+bar with the largest ``seq``, the earliest and latest price, the extremes. The
+order of batches doesn't matter, so a stream can go on with a new checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlens.functions import pct_change, round_to
+from tickerlens.operators.merge import latest_per_key
 from tickerlens.schemas import PRICE_COLUMNS, PRICES, TICKER_SUMMARY
 from tickerlens.sources.landed import parse_price_lines
 
@@ -36,6 +36,18 @@ LANDED_LINES = T.StructType(
 # The latest-bar table: a daily bar and the landing sequence number of its line.
 LATEST_BARS = T.StructType([*PRICES.fields, T.StructField("seq", T.LongType())])
 
+# The summary table keeps what summaries of the same ticker can be merged from.
+SUMMARY_PARTS = (
+    T.StructType()
+    .add("ticker", "string")
+    .add("first_date", "date")
+    .add("first_close", "double")
+    .add("last_date", "date")
+    .add("last_close", "double")
+    .add("max_high", "double")
+    .add("min_low", "double")
+)
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -56,25 +68,13 @@ def _changelog_writer(table_path: str):
     return write
 
 
-def read_keyed_table(
-    spark: SparkSession, table_path: str, keys: Sequence[str], schema: T.StructType, order: Sequence[str] = ()
-) -> DataFrame:
-    """The current rows of a change-log table: each key's row from its latest batch.
-
-    With ``order`` the row with the largest values of those columns wins
-    instead, which also holds when a new checkpoint restarts the batch numbers.
+def _read_log(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a change-log table.
 
-    The batch number comes from the ``batch_id=N`` folder names. The table is
-    empty from the start of its stream to the first batch; a path without a
-    table raises an error.
+    The table is empty from the start of its stream to the first batch; a path
+    without a table raises an error.
     """
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    log = spark.read.schema(with_batch).parquet(table_path)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(
-        F.max(F.struct(*order, BATCH_COLUMN, *[c for c in values if c not in order])).alias("_row")
-    )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def _start(
@@ -99,26 +99,30 @@ def _start(
     return writer.start()
 
 
-def summary_updates(lines: DataFrame) -> DataFrame:
-    """Streaming lifetime summary per ticker from landed lines (order-independent aggregates)."""
-    rows = parse_price_lines(lines, keep=("seq",))
-    rows = rows.where(F.col("ticker").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull())
+def _summary_parts(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The earliest and latest (date, close) and the extremes of each ticker."""
     agg = rows.groupBy("ticker").agg(
-        F.min(F.struct("date", "close")).alias("_first"),
-        F.max(F.struct("date", "close")).alias("_last"),
-        F.max("high").alias("max_high"),
-        F.min("low").alias("min_low"),
+        F.min(first).alias("_first"), F.max(last).alias("_last"), F.max("high").alias("max_high"), F.min("low").alias("min_low")
     )
     return agg.select(
         "ticker",
         F.col("_first.date").alias("first_date"),
+        F.col("_first.close").alias("first_close"),
         F.col("_last.date").alias("last_date"),
-        round_to(pct_change("_first.close", "_last.close"), 2).alias("pct_change"),
+        F.col("_last.close").alias("last_close"),
         "max_high",
         "min_low",
     )
 
 
+def summary_updates(lines: DataFrame) -> DataFrame:
+    """Streaming lifetime summary parts per ticker from landed lines (order-independent aggregates)."""
+    rows = parse_price_lines(lines, keep=("seq",))
+    rows = rows.where(F.col("ticker").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull())
+    bar = F.struct("date", "close")
+    return _summary_parts(rows, bar, bar)
+
+
 def latest_bar_updates(lines: DataFrame) -> DataFrame:
     """Streaming latest delivered bar per ``(ticker, date)``: the line with the largest ``seq``."""
     rows = parse_price_lines(lines, keep=("seq",))
@@ -160,10 +164,17 @@ def start_latest_bars(
 
 def read_feed_summary(spark: SparkSession, table_path: str) -> DataFrame:
     """The current summary table written by :func:`start_feed_summary`."""
-    cols = TICKER_SUMMARY.fieldNames()
-    return read_keyed_table(spark, table_path, ["ticker"], TICKER_SUMMARY).select(*cols)
+    log = _read_log(spark, table_path, SUMMARY_PARTS)
+    log = log.withColumnsRenamed({"max_high": "high", "min_low": "low"})
+    first = F.struct(F.col("first_date").alias("date"), F.col("first_close").alias("close"))
+    last = F.struct(F.col("last_date").alias("date"), F.col("last_close").alias("close"))
+    merged = _summary_parts(log, first, last)
+    change = round_to(pct_change("first_close", "last_close"), 2)
+    return merged.withColumn("pct_change", change).select(*TICKER_SUMMARY.fieldNames())
 
 
 def read_latest_bars(spark: SparkSession, table_path: str) -> DataFrame:
     """The current latest-bar table written by :func:`start_latest_bars`."""
-    return read_keyed_table(spark, table_path, ["ticker", "date"], LATEST_BARS, order=["seq"]).select(*PRICE_COLUMNS, "seq")
+    log = _read_log(spark, table_path, LATEST_BARS)
+    values = [c for c in PRICE_COLUMNS if c not in ("ticker", "date")]
+    return latest_per_key(log, ["ticker", "date"], ["seq"], values).select(*PRICE_COLUMNS, "seq")
