@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from support import assert_rows_match, sf_dir
@@ -13,6 +13,7 @@ from tickerlens.__main__ import main as cli
 from tickerlens.operators.merge import latest_per_key
 from tickerlens.plans.summary import ticker_summary
 from tickerlens.schemas import PRICE_COLUMNS
+from tickerlens.sources.folders import live_parts
 from tickerlens.sources.landed import parse_price_lines
 from tickerlens.streaming import feed as streams
 
@@ -108,3 +109,40 @@ def test_a_new_checkpoint_continues_the_tables(spark, workdir):
         table = os.path.join(workdir, start.__name__)
         start(spark, landing, table, os.path.join(workdir, f"new-{start.__name__}")).awaitTermination()
         assert_rows_match(read(spark, table).collect(), expected(spark))
+
+
+def test_a_new_checkpoint_keeps_bars_whose_files_are_gone(spark, workdir):
+    table, top = os.path.join(workdir, "table"), spark.read.parquet(FEED).agg(F.max("seq")).first()[0]
+    for part, (lo, hi) in enumerate(((0, top // 2), (top // 2, top))):
+        landing = os.path.join(workdir, f"landing-{part}")  # the files of the first run are archived before the second
+        land(spark, landing, lo, hi)
+        streams.start_latest_bars(spark, landing, table, os.path.join(workdir, f"checkpoint-{part}")).awaitTermination()
+    assert_rows_match(streams.read_latest_bars(spark, table).collect(), expected_bars(spark))
+
+
+def test_parts_are_merged_while_the_stream_goes_on(spark, workdir, monkeypatch):
+    landing, table, checkpoint = (os.path.join(workdir, n) for n in ("landing", "table", "checkpoint"))
+    lines = spark.read.parquet(FEED)
+    streams.replay_lines(lines, landing, files=9)
+    publish, calls = streams.publish, []
+
+    def stopping(*args, **options):
+        calls.append(options)
+        if options and len(calls) == 4:
+            raise OSError("stopped while merging")
+        return publish(*args, **options)
+
+    monkeypatch.setattr(streams, "publish", stopping)
+    stream = streams.start_latest_bars(spark, landing, table, checkpoint, files_per_trigger=1, merged_parts=2)
+    with pytest.raises(StreamingQueryException):
+        stream.awaitTermination()
+    before = streams.read_latest_bars(spark, table).count()
+    assert before > 0
+    monkeypatch.undo()
+    streams.start_latest_bars(spark, landing, table, checkpoint, files_per_trigger=1, merged_parts=2).awaitTermination()
+    assert len(live_parts(spark, table)) <= 4
+    bars = streams.read_latest_bars(spark, table)
+    assert_rows_match(bars.collect(), expected_bars(spark))
+    counts = streams.delivered_rows_by_file(lines, bars)
+    assert counts.agg(F.sum("live_rows")).first()[0] == bars.count()
+    assert counts.count() == lines.select("file_name").distinct().count()

@@ -1,21 +1,19 @@
 """Writers for reports and tables.
 
-Reports are written as delimited text with a header; tables as Parquet.
-Writes replace earlier output at the same location (``overwrite``) through
-Spark's commit protocol, so a rerun gives the same result and a failed job
-leaves no partial table behind as committed output.
+Reports are written as delimited text with a header and replace earlier
+output at the same location. Tables are Parquet. A table that replaces
+another is stored whole before it takes the other's place, so a load that
+fails or is stopped leaves the old table as it was.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlens.session import scratch_path
 from tickerlens.sources.csv_text import READ_OPTIONS
+from tickerlens.sources.folders import folder_exists, fresh_name, move_folder, names_in
 
 
 def write_report(
@@ -73,37 +71,64 @@ def formatted_lines(df: DataFrame, template: str, *cols: str) -> DataFrame:
     return df.select(F.format_string(template, *[F.col(c) for c in cols]).alias("value"))
 
 
+# Marks in the names of a table's sisters: written but not yet in place, and taken out of place.
+NEXT, REPLACED = ".next", ".replaced"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as a Parquet table at ``path`` (replacing it) and return a scan of it.
 
     The returned frame reads the stored files, so later steps do not
-    recompute ``df`` and its lineage is cut. If ``df`` itself reads from
-    ``path``, it is first stored whole in the shared checkpoint folder, so
-    that replacing the table can't destroy what it is made from; should the
-    job stop while replacing, that copy is still there.
+    recompute ``df`` and its lineage is cut. ``df`` may read from ``path``:
+    it is stored whole beside the old table, which is then renamed to
+    ``<path>.replaced-...`` and kept. If the job stops between the two
+    renames, :func:`table_folder` finds the new table.
     """
-    if _reads_from(df, path):
-        staged = scratch_path(df.sparkSession, "staged-table")
-        df.write.parquet(staged)
-        df = df.sparkSession.read.schema(df.schema).parquet(staged)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, path.rstrip("/")
+    written = fresh_name(path + NEXT)
+    df.write.parquet(written)
+    if folder_exists(spark, path):
+        move_folder(spark, path, fresh_name(path + REPLACED))
+    move_folder(spark, written, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    """Whether any file that ``df`` reads lies at or below ``path``."""
-    target = urlsplit(path).path.rstrip("/")
-    files = (unquote(urlsplit(file).path) for file in df.inputFiles())
-    return any(file == target or file.startswith(f"{target}/") for file in files)
+def table_folder(spark: SparkSession, path: str) -> str:
+    """Where the table of ``path`` lies: there, or where a job stopped while putting it in place.
+
+    A missing table is looked for among its finished successors; a path with
+    neither is returned as it is, for the reader to complain about.
+    """
+    path = path.rstrip("/")
+    folder, _, name = path.rpartition("/")
+    if any(mark in path for mark in "*?[{") or folder_exists(spark, path):
+        return path
+    sisters = names_in(spark, folder or ".")
+    if any(sister.startswith(f"{name}{REPLACED}-") for sister in sisters):
+        for sister in sorted(sisters, reverse=True):
+            found = f"{folder}/{sister}" if folder else sister
+            if sister.startswith(f"{name}{NEXT}-") and folder_exists(spark, f"{found}/_SUCCESS"):
+                return found
+    return path
 
 
 def load_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Load ``df`` into the catalog table ``name``, replacing its contents."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Load ``df`` into the catalog table ``name``, replacing its contents.
+
+    The rows go to a new folder, below ``path`` or in the warehouse, and the
+    table is pointed there once they are stored. Earlier folders are kept.
+    """
+    spark = df.sparkSession
+    base = path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.data"
+    folder = f"{base.rstrip('/')}/{fresh_name('load')}"
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == df.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    else:
+        drop_table(spark, name)
+        spark.catalog.createTable(name, folder, "parquet", df.schema)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tickerlens.schemas import COMPANIES, PRICES
 from tickerlens.sources.csv_text import READ_OPTIONS
 from tickerlens.sources.landed import parse_price_lines
+from tickerlens.sources.sinks import table_folder
 
 
 def _format_of(path: str, fmt: str | None) -> str:
@@ -32,7 +33,7 @@ def read_table(
     kind = _format_of(path, fmt)
     if kind in ("csv", "text"):
         return read_csv_table(spark, path, schema, line_breaks=line_breaks)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(table_folder(spark, path))
     return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
