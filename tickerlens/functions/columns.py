@@ -118,9 +118,12 @@ def print_number(x: Column | str, scale: int = 2) -> Column:
     The fixed ``%.{scale}f`` text of such a value is exact, so dropping its
     trailing zeros (keeping one digit after the point) gives the shortest
     text that reads back as the same double: 20.0, -36.67, 0.0.
+    From 1e16 on values print in exponent form: 1e+16, -1.25e+20.
     NULL prints as ``None``.
     """
     c = as_column(x)
     fixed = F.format_string(f"%.{scale}f", c)
     text = F.regexp_replace(fixed, r"(\.[0-9]*?[0-9])0+$", "$1")
-    return F.when(c.isNull(), F.lit("None")).otherwise(text)
+    # As text, a large double has the fewest digits that read back, as 1.0E16 or -1.25E20.
+    exponent = F.regexp_replace(F.regexp_replace(c.cast("string"), r"\.0E", "E"), "E", "e+")
+    return F.when(c.isNull(), F.lit("None")).when(F.abs(c) >= F.lit(1e16), exponent).otherwise(text)

@@ -193,8 +193,9 @@ def grid_candidates(
     tolerance: float,
     group_cols: Sequence[str] = (),
     cell_capacity: int | None = DEFAULT_CELL_CAPACITY,
+    others: DataFrame | None = None,
 ) -> DataFrame:
-    """Candidate pairs of ``items`` whose ``dims`` values may all lie within ``tolerance``.
+    """Candidate pairs of ``items`` (or of ``items`` and ``others``) whose ``dims`` values may all lie within ``tolerance``.
 
     Returns the columns of both sides suffixed ``_a`` and ``_b`` (group
     columns once, unsuffixed). Each ordered pair of distinct rows that is
@@ -218,14 +219,10 @@ def grid_candidates(
         cells = [F.floor(s) for s in scaled]
         sides = [F.when(s - F.floor(s) < F.lit(0.5), F.lit(-1)).otherwise(F.lit(1)) for s in scaled]
     cell_names = [f"_cell{j}" for j in range(k)]
-    base = items.select(
-        *group_cols,
-        *payload,
-        *[c.alias(n) for c, n in zip(cells, cell_names)],
-        *[s.alias(f"_side{j}") for j, s in enumerate(sides)],
-    )
+    placed = [c.alias(n) for c, n in zip(cells, cell_names)] + [s.alias(f"_side{j}") for j, s in enumerate(sides)]
+    base = items.select(*group_cols, *payload, *placed)
 
-    right = base.select(*group_cols, *[F.col(c).alias(f"{c}_b") for c in payload], *cell_names)
+    right = (base if others is None else others.select(*group_cols, *payload, *placed)).select(*group_cols, *[F.col(c).alias(f"{c}_b") for c in payload], *cell_names)
     if tolerance == 0:
         combos = [tuple(0 for _ in range(k))]
     else:
@@ -261,6 +258,7 @@ def similarity_join(
     grid_months: Sequence[int] = DEFAULT_GRID_MONTHS,
     cell_capacity: int | None = DEFAULT_CELL_CAPACITY,
     months: int = MONTHS,
+    others: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs of profiles within ``tolerance`` at every position.
 
@@ -268,7 +266,9 @@ def similarity_join(
     are formed inside each group. Output: group columns, ``ticker_a``,
     ``ticker_b``, ``profile_a``, ``profile_b``, with ``ticker_a < ticker_b``
     (binary text order), or both orders when ``both_directions``. A ticker
-    never pairs with itself.
+    never pairs with itself. With ``others``, a further table like
+    ``profiles``, the first ticker of each pair is of ``profiles`` and the
+    second of ``others``.
     """
     _check_tolerance(tolerance)
     group_cols = list(group_cols)
@@ -276,12 +276,10 @@ def similarity_join(
         grid = list(range(months))
     else:
         grid = [m for m in grid_months if 0 <= m < months] or [0]
-    items = profiles.select(
-        *group_cols, "ticker", "profile", *[F.col("profile")[m].alias(f"_v{m}") for m in grid]
-    )
-    cand = grid_candidates(
-        items, "ticker", [f"_v{m}" for m in grid], tolerance, group_cols, cell_capacity
-    )
+    columns = [*group_cols, "ticker", "profile", *[F.col("profile")[m].alias(f"_v{m}") for m in grid]]
+    items = profiles.select(*columns)
+    others = others if others is None else others.select(*columns)
+    cand = grid_candidates(items, "ticker", [f"_v{m}" for m in grid], tolerance, group_cols, cell_capacity, others)
     order = F.col("ticker_a") != F.col("ticker_b") if both_directions else F.col("ticker_a") < F.col("ticker_b")
     hits = cand.where(order & profiles_within("profile_a", "profile_b", tolerance, inclusive, months))
     return hits.select(*group_cols, "ticker_a", "ticker_b", "profile_a", "profile_b")

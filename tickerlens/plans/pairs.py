@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlens.operators.groups import linked_groups
 from tickerlens.operators.similarity import (
     DEFAULT_CELL_CAPACITY,
     label_pairs,
@@ -168,6 +169,24 @@ def twelve_month_pairs(prices: DataFrame, year: int = 2017, tolerance: float = 0
     )
 
 
+def similar_groups(prices: DataFrame, year: int = 2017, tolerance: float = 0.5) -> DataFrame:
+    """Tickers that a chain of similar pairs links: ``ticker, group_ticker, group_size``."""
+    return linked_groups(profile_pairs(prices, year, tolerance)).toDF("ticker", "group_ticker", "group_size")
+
+
+def pair_streaks(prices: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Runs of consecutive years in which a pair was similar: ``ticker_a, ticker_b, first_year, last_year, years``.
+
+    Within a run, a year less its place among the pair's years stays the same.
+    """
+    pairs = profile_pairs(prices, None, tolerance).select("ticker_a", "ticker_b", F.col("year").cast("int").alias("year"))
+    place = F.row_number().over(Window.partitionBy("ticker_a", "ticker_b").orderBy("year"))
+    runs = pairs.withColumn("run", F.col("year") - place).groupBy("ticker_a", "ticker_b", "run")
+    return runs.agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").cast("int").alias("years")
+    ).drop("run")
+
+
 def pairs_by_tolerance(prices: DataFrame, tolerances: Sequence[float], year: int = 2017) -> DataFrame:
     """``tolerance, pairs``: how many pairs are similar at each tolerance, from one join at the widest."""
     pairs = profile_pairs(prices, year, max(tolerances))
@@ -182,8 +201,10 @@ def pairs_by_tolerance(prices: DataFrame, tolerances: Sequence[float], year: int
 __all__ = [
     "MONTH_EDGE_DAYS",
     "month_matches",
+    "pair_streaks",
     "pairs_by_tolerance",
     "profile_pairs",
+    "similar_groups",
     "similar_pairs",
     "similar_pairs_by_year",
     "similar_pairs_labelled",

@@ -10,9 +10,10 @@ session's shared checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlens.operators import quality, sectors
-from tickerlens.plans import jobs, pairs, sector_report, summary
+from tickerlens.plans import jobs, pairs, refresh, sector_report, summary
 from tickerlens.session import scratch_path
 from tickerlens.sources import landed
 from tickerlens.sources.sinks import write_report
@@ -196,6 +197,16 @@ def similar_pairs_tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame
     return pairs.pairs_by_tolerance(_quotes(spark, folder), [i / 10 for i in range(1, 11)])
 
 
+def similar_ticker_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of tickers that similar 2017 pairs link, so that each can be counted once."""
+    return pairs.similar_groups(_quotes(spark, folder))
+
+
+def similar_pair_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many years in a row each similar pair stayed similar."""
+    return pairs.pair_streaks(_quotes(spark, folder))
+
+
 def similar_pairs_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Similar 2017 pairs with ``A - B`` labels and month abbreviations."""
     return pairs.similar_pairs_labelled(_quotes(spark, folder))
@@ -306,6 +317,44 @@ def refreshed_sector_year_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sector_report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector-year figures that change once the landed price and company files are merged."""
+    return sector_report.restated_figures(sector_year_report(spark, folder), refreshed_sector_year_report(spark, folder))
+
+
+def company_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each company's record with the time it was valid."""
+    return refresh.company_history_job(
+        spark, table_path(folder, "companies"), table_path(folder, "company_lines"), scratch_path(spark, "history")
+    )
+
+
+def market_data_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files merged into both tables and reports, with an account of every line."""
+    tables = [table_path(folder, name) for name in ("quotes", "companies", "quote_feed", "company_lines")]
+    return refresh.market_data_refresh_job(spark, *tables, scratch_path(spark, "market-data"))
+
+
+def price_table_month_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed prices merged into a table stored by month, with an account of every month."""
+    table = scratch_path(spark, "prices-by-month")
+    refresh.store_prices_by_month(_quotes(spark, folder), table)
+    return refresh.price_table_month_merge_job(spark, table, table_path(folder, "quote_feed"))
+
+
+def ticker_year_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored yearly figures brought up to date where prices have landed, before and after."""
+    tables = [table_path(folder, name) for name in ("quotes", "companies", "quote_feed", "company_lines")]
+    return refresh.ticker_year_refresh_job(spark, *tables, scratch_path(spark, "ticker-years"))
+
+
+def similar_pairs_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored similar pairs of every year brought up to date with landed prices."""
+    return refresh.similar_pairs_refresh_job(
+        spark, table_path(folder, "quotes"), table_path(folder, "quote_feed"), scratch_path(spark, "stored-pairs")
+    )
+
+
 # Whole jobs ---------------------------------------------------------------------------------
 
 
@@ -363,3 +412,24 @@ def feed_latest_quotes_stream(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     return feed_streams.read_latest_bars(spark, f"{base}/table")
 
+
+def feed_latest_quotes_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest-bar table after its stream stopped halfway through the landed lines and went on later."""
+    base, lines = scratch_path(spark, "restarted-stream"), _lines(spark, folder, "quote_feed")
+    middle = lines.agg(F.avg("seq")).first()[0] or 0
+    for part in (lines.where(F.col("seq") <= middle), lines.where(F.col("seq") > middle)):
+        feed_streams.replay_lines(part, f"{base}/landing", files=2)
+        query = feed_streams.start_latest_bars(spark, f"{base}/landing", f"{base}/table", f"{base}/checkpoint")
+        query.awaitTermination()
+    return feed_streams.read_latest_bars(spark, f"{base}/table")
+
+
+def latest_quotes_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each landed file that the latest-bar table shows, its batches merged while its stream ran."""
+    base, lines = scratch_path(spark, "merged-stream"), _lines(spark, folder, "quote_feed")
+    feed_streams.replay_lines(lines, f"{base}/landing", files=6)
+    query = feed_streams.start_latest_bars(
+        spark, f"{base}/landing", f"{base}/table", f"{base}/checkpoint", files_per_trigger=1, merged_parts=3
+    )
+    query.awaitTermination()
+    return feed_streams.delivered_rows_by_file(lines, feed_streams.read_latest_bars(spark, f"{base}/table"))

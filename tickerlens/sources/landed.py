@@ -28,6 +28,8 @@ DECIMAL_FIELDS = ("open", "close", "adj_close", "low", "high")
 
 # Line kinds assigned by classify_price_lines.
 HEADER, BLANK, FIELD_COUNT, BAD_VALUE, OK = "header", "blank", "field_count", "bad_value", "ok"
+# Further reasons why a line can't be merged.
+QUOTING, NO_TICKER, NO_DATE = "quoting", "no_ticker", "no_date"
 
 # A price line whose 8 fields all hold valid text: a non-empty ticker, five plain decimals,
 # an integer volume and a yyyy-MM-dd date, any of the last seven possibly empty.
@@ -37,6 +39,7 @@ VALID_PRICE_LINE = "^[^,]+," + ",".join([_DECIMAL] * 5) + r",(-?[0-9]+)?,([0-9]{
 # One CSV field: a quoted field with doubled inner quotes, or an unquoted one without quotes.
 CSV_FIELD = r'"(?:[^"]|"")*"|[^",]*'
 COMPANY_RECORD = "^" + ",".join(f"({CSV_FIELD})" for _ in COMPANY_COLUMNS) + "$"
+CSV_RECORD = f"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*$"
 
 
 def _empty_to_null(c: Column) -> Column:
@@ -178,3 +181,35 @@ def parse_company_lines(
         cols.append(_empty_to_null(value).alias(name))
     parsed = valid.select(*keep, *cols)
     return parsed.where(F.col("ticker").isNull() | (F.col("ticker") != F.lit("ticker")))
+
+
+def merge_kinds_of_price_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``kind``: why a price line can't be merged by ticker and date, or ``header`` or ``ok``.
+
+    Only the ticker and the date must be valid; other values may be missing.
+    """
+    split = _split_lines(lines, "line")
+    kind = (
+        F.when(F.col("_text") == "", BLANK)
+        .when(F.col("_raw_ticker") == "ticker", HEADER)
+        .when(F.col("_n") != PRICE_FIELDS, FIELD_COUNT)
+        .when(F.col("_raw_ticker") == "", NO_TICKER)
+        .when(strict_date(F.col("_raw_date")).isNull(), NO_DATE)
+        .otherwise(OK)
+    )
+    return split.select(*lines.columns, kind.alias("kind"))
+
+
+def merge_kinds_of_company_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``kind``: why a company line can't be merged by ticker, or ``header`` or ``ok``."""
+    line = F.col("line")
+    first = F.regexp_extract(line, f"^({CSV_FIELD})(?:,|$)", 1)
+    kind = (
+        F.when(strip_outer_space(line) == "", BLANK)
+        .when(first.isin("ticker", '"ticker"'), HEADER)
+        .when(~line.rlike(CSV_RECORD), QUOTING)
+        .when(~line.rlike(COMPANY_RECORD), FIELD_COUNT)
+        .when(first.isin("", '""'), NO_TICKER)
+        .otherwise(OK)
+    )
+    return lines.withColumn("kind", kind)
