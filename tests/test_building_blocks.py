@@ -11,8 +11,16 @@ from support import assert_rows_match, sf_dir
 from tickerlens.operators.filters import filter_days, filter_years, within
 from tickerlens.operators.joins import hot_key_join, keyed_join
 from tickerlens.operators.periods import boundary_rows, period_endpoints, price_extremes, trading_span, yearly_volume
-from tickerlens.operators.similarity import monthly_changes, monthly_matches, pair_details, qualifying_pairs
-from tickerlens.plans.pairs import similar_pairs
+from tickerlens.functions import month_label, print_number
+from tickerlens.operators.similarity import (
+    monthly_matches,
+    monthly_profiles,
+    pair_details,
+    pair_month_map,
+    pair_months,
+    qualifying_pairs,
+    similarity_join,
+)
 from tickerlens.schemas import PRICES
 from tickerlens.operators.sectors import top_gainer, top_volume
 from tickerlens.sources.landed import resent_lines
@@ -21,15 +29,28 @@ from tickerlens.sources.tables import read_prices
 
 
 def test_monthly_match_route_equals_grid_join(spark):
-    for folder in ("sf0.001", "odd"):
-        prices = read_prices(spark, os.path.join(sf_dir(folder), "quotes.parquet"))
-        changes = monthly_changes(prices, 2017)
-        complete = changes.groupBy("ticker").agg(F.count("pct_change").alias("n")).where("n = 12")
-        changes = changes.join(complete.select("ticker"), "ticker", "left_semi")
-        matches = monthly_matches(changes, 0.5, both_directions=False)
-        pairs = qualifying_pairs(matches, 12, group_cols=("year",))
-        rows = pair_details(matches, pairs, group_cols=("year",)).select("ticker_a", "ticker_b", "month", "pct_a", "pct_b")
-        assert_rows_match(rows.collect(), similar_pairs(prices).collect())
+    # Made up for the test: close changes, one pair apart in June only, and one ticker on its own.
+    closes = {"AA": 1.0, "BB": 1.25, "CC": 1.5, "DD": 1.5, "EE": 8.0}
+    rows = [(t, 2017, m, x + (t == "DD" and m == 6)) for t, x in closes.items() for m in range(1, 13)]
+    changes = spark.createDataFrame(rows, "ticker string, year int, month int, pct_change double")
+    matches = monthly_matches(changes, 0.5, both_directions=False)
+    pairs = qualifying_pairs(matches, 12, group_cols=("year",))
+    assert {(r["ticker_a"], r["ticker_b"], r["months"]) for r in pairs.collect()} == {("AA", "BB", 12), ("AA", "CC", 12), ("BB", "CC", 12)}
+    details = pair_details(matches, pairs, group_cols=("year",))
+    expected = [(2017, a, b, m, closes[a], closes[b]) for a, b in (("AA", "BB"), ("AA", "CC"), ("BB", "CC")) for m in range(1, 13)]
+    assert_rows_match(details.collect(), expected)
+    profiles = monthly_profiles(changes, ("year", "ticker"))
+    assert_rows_match(pair_months(similarity_join(profiles, group_cols=("year",)), ("year",)).collect(), expected)
+    nested = pair_month_map(similarity_join(profiles, group_cols=("year",))).where("ticker_b = 'BB'").first()["months"]
+    assert nested == {m: [1.0, 1.25] for m in range(1, 13)}
+
+
+def test_month_labels_and_printed_numbers(spark):
+    labels = [r[0] for r in spark.range(0, 14).select(month_label("id")).collect()]
+    assert labels == [None, "GEN", "FEB", "MAR", "APR", "MAG", "GIU", "LUG", "AGO", "SET", "OTT", "NOV", "DIC", None]
+    printed = {20.0: "20.0", -36.67: "-36.67", 0.0: "0.0", 9.99e14: "999000000000000.0", 1e16: "1e+16", -1.25e20: "-1.25e+20", None: "None"}
+    rows = spark.createDataFrame([(x,) for x in printed], "x double").select("x", print_number("x").alias("text")).collect()
+    assert {r["x"]: r["text"] for r in rows} == printed
 
 
 def test_materialize_and_catalog_tables(spark, workdir):

@@ -10,6 +10,9 @@ Examples::
     python -m tickerlens load-prices --input landed/quote_feed.parquet --output tables/prices
     python -m tickerlens merge-prices --input landed/quote_feed.parquet --table tables/prices --output tables/prices
     python -m tickerlens quarantine --input landed/quote_feed.parquet --output tables/classified_lines
+    python -m tickerlens refresh-market-data --prices tables/prices --companies tables/companies \\
+        --input landed/quote_feed.parquet --company-lines landed/company_lines.parquet --output out/refresh --in-place
+    python -m tickerlens merge-months --prices tables/prices_by_month --input landed/quote_feed.parquet
     python -m tickerlens summary-stream --input landing/ --table tables/summary --checkpoint ck/summary
     python -m tickerlens latest-bars-stream --input landing/ --table tables/bars --checkpoint ck/bars --keep-running
 
@@ -25,8 +28,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tickerlens.plans import jobs
+from tickerlens.plans import jobs, refresh
 from tickerlens.session import build_session
+from tickerlens.sources.tables import read_prices
 from tickerlens.streaming import feed as streams
 
 
@@ -66,6 +70,18 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--output", required=True, help="table folder, replaced if present")
         if name.startswith("merge"):
             p.add_argument("--table", required=True, help="table to merge into; may be the same folder as --output")
+    refresh_data = sub.add_parser("refresh-market-data", help="merge landed price and company files, rebuild the reports")
+    merge_months = sub.add_parser("merge-months", help="merge landed price lines into a price table stored by month")
+    history = sub.add_parser("company-history", help="every version of each company's record")
+    for p in (refresh_data, merge_months):
+        p.add_argument("--prices", required=True, help="price table")
+        p.add_argument("--input", required=True, help="Parquet table of landed price lines")
+    for p in (refresh_data, history):
+        p.add_argument("--companies", required=True, help="company table")
+        p.add_argument("--company-lines", required=True, help="Parquet table of landed company lines")
+        p.add_argument("--output", required=True, help="output folder")
+    refresh_data.add_argument("--in-place", action="store_true", help="put the merged tables in place of the given ones")
+    merge_months.add_argument("--from-table", help="price table to store by month first, if --prices is new")
     for name, help_text in (
         ("summary-stream", "keep the lifetime summary table current from landed price files"),
         ("latest-bars-stream", "keep the latest bar per ticker and date current from landed price files"),
@@ -105,6 +121,17 @@ def main(argv: list[str] | None = None) -> int:
         jobs.quote_feed_upsert_job(spark, args.table, args.input, args.output)
     elif args.job == "merge-companies":
         jobs.company_upsert_job(spark, args.table, args.input, args.output)
+    elif args.job == "refresh-market-data":
+        merged = (args.prices, args.companies) if args.in_place else ()
+        refresh.market_data_refresh_job(
+            spark, args.prices, args.companies, args.input, args.company_lines, args.output, *merged
+        ).show(truncate=False)
+    elif args.job == "merge-months":
+        if args.from_table:
+            refresh.store_prices_by_month(read_prices(spark, args.from_table), args.prices)
+        refresh.price_table_month_merge_job(spark, args.prices, args.input).where("rewritten").show(1000)
+    elif args.job == "company-history":
+        refresh.company_history_job(spark, args.companies, args.company_lines, args.output)
     elif args.job in ("summary-stream", "latest-bars-stream"):
         start = streams.start_feed_summary if args.job == "summary-stream" else streams.start_latest_bars
         query = start(

@@ -104,7 +104,7 @@ def strict_date(text: Column | str) -> Column:
 def month_label(month: Column | str) -> Column:
     """Month number 1..12 to its abbreviation; NULL outside that range."""
     labels = F.array(*[F.lit(x) for x in MONTH_LABELS])
-    return F.try_element_at(labels, as_column(month))
+    return F.get(labels, as_column(month).cast("int") - F.lit(1))
 
 
 def pair_label(a: Column | str, b: Column | str) -> Column:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.operators.joins import hot_key_join, keyed_join
-from tickerlens.session import cut_lineage
+from tickerlens.session import scratch_path
+from tickerlens.sources.sinks import materialize
+
+
+def _stored(links: DataFrame) -> DataFrame:
+    """``links`` as a table. A checkpoint would keep what Spark infers about the columns, which grows each round."""
+    return materialize(links, scratch_path(links.sparkSession, "links"))
 
 
 def _smallest_partner(links: DataFrame) -> DataFrame:
@@ -37,10 +43,10 @@ def linked_groups(pairs: DataFrame, a: str = "ticker_a", b: str = "ticker_b") ->
     The rounds grow with the logarithm of the longest chain, and each is
     stored. Pairs of a name with itself or with NULL link nothing.
     """
-    links = cut_lineage(pairs.where(f"`{a}` <> `{b}`").select(F.col(a).alias("u"), F.col(b).alias("v")).distinct())
+    links = _stored(pairs.where(f"`{a}` <> `{b}`").select(F.col(a).alias("u"), F.col(b).alias("v")).distinct())
     before = None
     while True:
-        links = cut_lineage(_link_smaller(_link_larger(links)))
+        links = _stored(_link_smaller(_link_larger(links)))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
