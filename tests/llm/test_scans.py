@@ -1,5 +1,6 @@
 """Benchmark passages, licenses and personal data in small texts made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -71,3 +72,27 @@ def test_labelers_that_agree_are_believed():
 def test_empty_texts_have_no_words(spark, text):
     docs = spark.createDataFrame([(1, text)], "id int, text string")
     assert scan_licenses(docs).first()["n_words"] == 0
+
+
+def test_passages_match_a_plain_search_in_any_script(spark):
+    """Made-up texts whose letters include bytes that show as white space in Latin-1."""
+    rng = random.Random(6)
+    letters = ["voilà", "un", "хорошо", "Р", "Å", "deux", "...", "x y", "B2", "b2"]
+    texts = [" ".join(rng.choice(letters) for _ in range(rng.randint(0, 60))) for _ in range(150)]
+    items = [(i, " ".join(text.split(" ")[5 : 5 + rng.choice([2, 8, 14])])) for i, text in enumerate(texts[:60])] + [(90, None), (91, "...")]
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"]) for r in find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    for doc, text in enumerate([*texts, None]):
+        own, hit, seen = words(text), set(), set()
+        for item, passage in items:
+            parts = words(passage)
+            size = min(10, len(parts))
+            runs = {tuple(parts[i : i + size]) for i in range(len(parts) - size + 1)} if parts else set()
+            places = [i for i in range(len(own) - size + 1) if tuple(own[i : i + size]) in runs]
+            hit.update(j for i in places for j in range(i, i + size))
+            seen |= {str(item)} if places else set()
+        assert found[doc] == (len(own), len(hit), sorted(seen))

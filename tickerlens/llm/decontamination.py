@@ -33,7 +33,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 def windows(text: str | None, size: int = WINDOW_WORDS) -> set[str]:
     """The patterns of an item: all its runs of ``size`` words, or all its words if it has fewer."""
-    words = plain_words(text).split()
+    words = plain_words(text).split(" ")[1:-1]  # at spaces only, as some bytes of letters show as other white space
     runs = (words[i : i + size] for i in range(max(1, len(words) - size + 1))) if words else ()
     return {" " + " ".join(run) + " " for run in runs}
 
