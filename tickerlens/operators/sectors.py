@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions import pct_change, round_to
@@ -173,3 +173,32 @@ def sector_year_measures_all_ties(members: DataFrame, scale: int | None = 2) ->
     gainers = top_gainer(members, ties="all")
     leaders = top_volume(members, ties="all")
     return change.join(gainers, ["sector", "year"]).join(leaders, ["sector", "year"])
+
+
+def sector_daily_index(
+    prices: DataFrame, companies: DataFrame, start_year: int = 2009, end_year: int = 2018
+) -> DataFrame:
+    """Level of each sector on every date one of its members has a price, 100 times current by first closes.
+
+    Each year stands on its own. ``members`` counts the tickers with a price
+    so far in the year; each adds its first close and the latest close so
+    far. Prices are first reduced to one row per ticker and date, which says by how much the
+    ticker changes its sector's sums that day. Adding those up by sector and
+    date leaves windows of a year's dates at most, however many tickers or rows there are.
+    """
+    rows = filter_years(usable_rows(prices), start_year, end_year)
+    days = rows.groupBy("ticker", F.year("date").alias("year"), "date").agg(F.min("close").alias("low"), F.max("close").alias("high"))
+    before = F.lag("high").over(Window.partitionBy("ticker", "year").orderBy("date"))
+    steps = days.withColumn("before", before).select(
+        "ticker",
+        "year",
+        "date",
+        (F.col("high") - F.coalesce("before", F.lit(0.0))).alias("current"),
+        F.when(F.col("before").isNull(), F.col("low")).alias("first"),
+    )
+    daily = with_sector(steps, companies).groupBy("sector", "year", "date").agg(
+        F.count("first").alias("joined"), F.sum("first").alias("first"), F.sum("current").alias("current")
+    )
+    so_far = Window.partitionBy("sector", "year").orderBy("date")
+    members, first, current = (F.sum(c).over(so_far) for c in ("joined", "first", "current"))
+    return daily.select("sector", "date", members.alias("members"), F.try_divide(current * 100, first).alias("index_level"))

@@ -136,6 +136,11 @@ def sector_year_report_all_years(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sector_daily_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Level of every sector on each trading date of 2009-2018, how its yearly change came about."""
+    return sectors.sector_daily_index(_quotes(spark, folder), _companies(spark, folder))
+
+
 def sector_year_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The sector-year report as one formatted text line per sector and year."""
     report = sector_report.sector_year_report(_quotes(spark, folder), _companies(spark, folder))
