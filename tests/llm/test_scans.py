@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerlens.llm.decontamination import build_automata, find_contamination
-from tickerlens.llm.licenses import TEMPLATES, TokenAutomaton, scan_licenses
+from tickerlens.llm.licenses import TEMPLATES, TokenAutomaton, phrase_places, scan_licenses
 from tickerlens.llm.personal_data import KINDS, find_personal_data, redact, vote_likelihoods
 
 ITEM = "one two three four five six seven eight nine ten eleven"
@@ -96,3 +96,9 @@ def test_passages_match_a_plain_search_in_any_script(spark):
             hit.update(j for i in places for j in range(i, i + size))
             seen |= {str(item)} if places else set()
         assert found[doc] == (len(own), len(hit), sorted(seen))
+
+
+def test_places_of_a_phrase_in_a_very_long_text():
+    """Made up: a text of 10 MB that is nearly all phrases; counting from its start each time would take hours."""
+    plain = " voilà " + "mit license " * 800_000
+    assert phrase_places(plain, "mit license") == list(range(1, 1_600_001, 2))

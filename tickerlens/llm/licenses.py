@@ -112,9 +112,12 @@ class TokenAutomaton:
 
 def phrase_places(plain: str, phrase: str) -> list[int]:
     """The number of the first word of each place where the phrase stands."""
-    found, at = [], plain.find(f" {phrase} ")
+    found, words, counted = [], 0, 0
+    at = plain.find(f" {phrase} ")
     while at >= 0:
-        found.append(plain.count(" ", 0, at))
+        words += plain.count(" ", counted, at)  # on from the last place, so that a text is read once
+        counted = at
+        found.append(words)
         at = plain.find(f" {phrase} ", at + 1)
     return found
 
@@ -138,7 +141,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, text
         plain = plain_words(text)
         places = {label: phrase_places(plain, phrase) for phrase, label in PHRASES.items()}
         own = sorted(
-            label for label, automaton in automata.items() if automaton.key in plain and automaton.accepts(plain.split())
+            label for label, automaton in automata.items() if automaton.key in plain and automaton.accepts(plain.split(" ")[1:-1])
         )
         phrases = sorted({label for label, found in places.items() if found})
         score = 1.0 if own else 0.5 if phrases else 0.0
