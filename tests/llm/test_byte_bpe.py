@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from tickerlens.llm.byte_bpe import VOCABULARY_FILE, ByteBPE, decode_tokens, encode_texts, read_ranks
-from tickerlens.llm.words import text_slices
+from tickerlens.llm.byte_bpe import _VALUES, VOCABULARY_FILE, ByteBPE, decode_tokens, encode_texts, read_ranks
+from tickerlens.llm.words import hash_spans, text_slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,6 +33,19 @@ def test_tokens_equal_the_other_encoder(entries):
             assert bpe.decode(own) == texts[i].encode()
 
 
+def test_words_with_equal_hashes_keep_their_own_tokens(entries):
+    a, b = "a", "b"
+    for _ in range(11):  # of such words, any polynomial hash of 64 bits is equal
+        a, b = a + b, b + a
+    data, offsets = np.frombuffer((a + b).encode(), np.uint8), np.array([0, len(a), len(a) + len(b)])
+    keys = hash_spans(data, offsets[:-1], offsets[1:], _VALUES)
+    assert keys[0] == keys[1]
+    bpe = ByteBPE(entries)
+    for _ in range(2):
+        ids, first = bpe.encode(data, offsets)
+        assert bpe.decode(ids[: first[1]]) == a.encode() and bpe.decode(ids[first[1] :]) == b.encode()
+
+
 def test_columns_round_trip(spark, entries):
     docs = spark.createDataFrame([(1, "It's new.", 7), (2, None, 8), (2, "", 9)], "id int, text string, n_tokens int")
     rows = decode_tokens(encode_texts(docs, entries), entries).orderBy("id", "text").collect()

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from tickerlens.llm.interpolation import interpolated_scores, pack, unpack
+from tickerlens.llm.interpolation import Block, estimates, interpolated_scores, learn_weights, pack, unpack
 from tickerlens.llm.labelled import sample_texts, with_score
 from tickerlens.llm.quality import QualityModel
 from tickerlens.llm.toxicity import ToxicityModel
@@ -71,3 +71,33 @@ def test_language_model_base_score_is_add_one_smoothing(spark):
         assert math.isclose(row["base_score"], sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), rel_tol=1e-9)
         assert row["score"] < 0 and math.isfinite(row["score"])
     assert interpolated_scores(docs.limit(0), "true").count() == 0
+
+
+def test_language_model_gives_probabilities_after_seen_and_unseen_contexts():
+    learned = Block(pa.array(["a b a c", "a b", "b c c"]), np.ones(3, bool))
+    known = ["a", "b", "c"]
+
+    def counts(keys, index, wanted):
+        return np.array([np.bincount(index, minlength=len(keys))[keys == key].sum() for key in wanted], np.int64)
+
+    total, distinct = len(learned.word), 4  # three words and the end
+    histogram = {(0, 9, 20): 3, (0, -1, 10): 2, (1, 4, 12): 9, (1, -1, 9): 2}
+    weights = learn_weights(histogram, 1 / (distinct + 1))
+    for context in ("a", "never"):
+        # Every word that may follow, one never seen, and the end of the text.
+        texts = [f"{context} {word}" for word in [*known, "new"]] + [context]
+        asked = Block(pa.array(texts), np.zeros(len(texts), bool))
+        words, pairs = counts(learned.words, learned.word, asked.words), counts(learned.pairs, learned.pair, asked.pairs)
+        bucket, chance = estimates(asked, words, pairs, 3, total, distinct, deleted=False)
+        mixed = (weights[bucket].T * chance).sum(axis=0)
+        assert math.isclose(mixed[asked.first[:-1] + 1].sum(), 1, rel_tol=1e-9)
+
+
+def test_requests_name_only_shards_with_keys():
+    block = Block(pa.array(["a b c", "d e"]), np.ones(2, bool))
+    rows = list(block.requests(10_000_000))
+    assert len(rows) <= len(block.words) + len(block.pairs)
+    for kind, keys in ((0, block.words), (1, block.pairs)):
+        asked = [np.cumsum(unpack(packed), dtype=np.uint64) for k, _, packed, _ in rows if k == kind]
+        assert (np.concatenate(asked) == keys).all()
+        assert [shard for k, shard, _, _ in rows if k == kind] == sorted({s for k, s, _, _ in rows if k == kind})

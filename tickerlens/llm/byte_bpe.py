@@ -2,7 +2,7 @@
 
 Texts are cut into pre-tokens, which are encoded separately. A minimal perfect
 hash over the vocabulary resolves every pre-token that is itself a vocabulary
-entry; the others are merged pair by pair, lowest rank first, with a heap over
+entry, which its bytes confirm; the others are merged pair by pair, lowest rank first, with a heap over
 their linked bytes. Decoding gives back the exact bytes.
 
 NULL and empty texts have no tokens. Special tokens are never produced: their
@@ -46,6 +46,14 @@ def joined_spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+def same_bytes(data: np.ndarray, starts: np.ndarray, others: np.ndarray, other_starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each span of ``data`` has the same bytes as its span of ``others``; no span is empty."""
+    if not len(lengths):
+        return np.zeros(0, bool)
+    equal = data[joined_spans(starts, lengths)] == others[joined_spans(other_starts, lengths)]
+    return np.logical_and.reduceat(equal, np.cumsum(lengths) - lengths)
+
+
 class PerfectHash:
     """A minimal perfect hash of distinct 64-bit keys: n keys, n slots, one probe."""
 
@@ -116,7 +124,7 @@ class ByteBPE:
         for entry, rank in self.ranks.items():
             if len(entry) == 2:
                 self.pairs[entry[0] * 256 + entry[1]] = rank
-        self.merged: dict[int, list[int]] = {}  # tokens of pre-tokens met before, by hash
+        self.merged: dict[bytes, list[int]] = {}  # tokens of pre-tokens met before
 
     def pretokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The byte positions where pre-tokens start.
@@ -195,21 +203,47 @@ class ByteBPE:
             at = end[at]
         return found
 
-    def _merge_all(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+    def _merge_all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
         if len(self.merged) > MERGED_KEPT:
             self.merged.clear()
-        found = [self.merged.get(key) for key in keys.tolist()]
+        text = data.tobytes()
+        pieces = [text[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+        found = [self.merged.get(piece) for piece in pieces]
         new = np.array([i for i, tokens in enumerate(found) if tokens is None], np.int64)
-        starts, ends, text = starts[new], ends[new], data.tobytes()
-        at = joined_spans(starts, ends - starts - 1)
+        lengths = ends[new] - starts[new] - 1
+        at = joined_spans(starts[new], lengths)
         pairs = self.pairs[data[at].astype(np.int64) * 256 + data[at + 1]].tolist()
         begin = 0
-        for i, key, start, end in zip(new.tolist(), keys[new].tolist(), starts.tolist(), ends.tolist(), strict=True):
-            stop = begin + end - start - 1
-            found[i] = self.merged[key] = self.merge(text[start:end], pairs[begin:stop])
-            begin = stop
+        for i, length in zip(new.tolist(), lengths.tolist(), strict=True):
+            found[i] = self.merged[pieces[i]] = self.merge(pieces[i], pairs[begin : begin + length])
+            begin += length
         return found
 
+    def _known(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The vocabulary entry that each pre-token is, or -1."""
+        tokens = self.known.find(keys)
+        hits = np.flatnonzero(tokens >= 0)
+        hits = hits[self.lengths[tokens[hits]] == (ends - starts)[hits]]
+        hits = hits[same_bytes(data, starts[hits], self.pool, self.starts[tokens[hits]], (ends - starts)[hits])]
+        known = np.full(len(tokens), -1)
+        known[hits] = tokens[hits]
+        return known
+
+    @staticmethod
+    def _kinds(keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One of each different pre-token, and which of them every pre-token equals.
+
+        Those with the same hash but other bytes each count as different.
+        """
+        _, first, kind = np.unique(keys, return_index=True, return_inverse=True)
+        lengths = ends - starts
+        equal = lengths == lengths[first[kind]]
+        alike = np.flatnonzero(equal)
+        equal[alike] = same_bytes(data, starts[alike], data, starts[first[kind[alike]]], lengths[alike])
+        other = np.flatnonzero(~equal)
+        kind[other] = len(first) + np.arange(len(other))
+        return np.append(first, other), kind
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of texts that lie one after another, and every text's first token."""
         if not len(data):
@@ -217,10 +251,10 @@ class ByteBPE:
         starts = self.pretokens(data, offsets)
         ends = np.append(starts[1:], len(data))
         keys = hash_spans(data, starts, ends, _VALUES)
-        tokens = self.known.find(keys)
+        tokens = self._known(keys, data, starts, ends)
         missed = np.flatnonzero(tokens < 0)
-        distinct, first, kind = np.unique(keys[missed], return_index=True, return_inverse=True)
-        merged = self._merge_all(distinct, data, starts[missed[first]], ends[missed[first]])
+        first, kind = self._kinds(keys[missed], data, starts[missed], ends[missed])
+        merged = self._merge_all(data, starts[missed[first]], ends[missed[first]])
         lengths = np.array([len(m) for m in merged], np.int64)
         counts = np.ones(len(starts), np.int64)
         counts[missed] = lengths[kind]

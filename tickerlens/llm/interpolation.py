@@ -3,7 +3,8 @@
 A word's probability is a mix of maximum-likelihood estimates: of the word after the
 word before it, of the word alone, and of any word at all. How much each counts
 depends on how often the context, the word before, was seen: contexts are put into
-buckets by frequency, and every bucket has its own weights. The weights are learned by
+buckets by frequency, and every bucket has its own weights; after a context that was
+never seen, only the last two estimates count. The weights are learned by
 expectation-maximisation on held-out counts: each training token is judged by the
 counts that remain when the token itself is deleted.
 
@@ -34,7 +35,8 @@ from tickerlens.llm.words import VISIBLE, find_words, mix, stored, text_slices
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 BLOCK_BYTES = 8 << 20
-BUCKETS = 12  # of contexts, by the power of 4 of their frequency
+BUCKETS = 13  # of contexts: those never seen, then by the power of 4 of their frequency
+UNSEEN = 0
 STEPS = 8  # of a probability, for each factor of e, in the held-out counts
 END = np.uint64(0x5EED0F7E87)  # stands for the end of a text
 BEGIN = np.uint64(0x5EED0F7E88)
@@ -75,19 +77,18 @@ class Block:
         self.pairs, self.pair = np.unique(pairs, return_inverse=True)
 
     def requests(self, shards: int) -> Iterator[tuple[int, int, bytes, bytes]]:
-        """For words (0) and pairs (1) and each shard: the keys' differences and their counts in training texts."""
+        """For words (0) and pairs (1) and each shard with keys: the keys' differences and their counts in training texts."""
         for kind, keys, index, bits in ((0, self.words, self.word, 64), (1, self.pairs, self.pair, PAIR_BITS)):
             counts = np.bincount(index[self.training], minlength=len(keys))
-            bounds = shard_bounds(keys, shards, bits)
-            for shard in range(shards):
-                a, b = bounds[shard], bounds[shard + 1]
-                yield kind, shard, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b])
+            places = shard_of(keys, shards, bits)
+            bounds = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1, [len(keys)]])
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                yield kind, int(places[a]), pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b])
 
 
-def shard_bounds(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
-    """Where each shard begins among ascending keys."""
-    cuts = np.array([(i << bits) // shards for i in range(1, shards)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, cuts), [len(keys)]])
+def shard_of(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
+    """The shard of each key of ``bits`` bits; ascending keys have ascending shards."""
+    return ((keys >> np.uint64(bits - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +177,9 @@ def estimates(block: Block, words: np.ndarray, pairs: np.ndarray, starts: int, t
     own = (block.training & deleted).astype(np.int64)
     begin = block.words == BEGIN
     seen = np.where(begin, starts, words)[block.context] - own
-    bucket = np.minimum(np.log2(np.maximum(seen, 0) + 1).astype(np.int64) // 2, BUCKETS - 1)
+    bucket = np.where(seen > 0, np.minimum(np.log2(np.maximum(seen, 0) + 1).astype(np.int64) // 2 + 1, BUCKETS - 1), UNSEEN)
     after = (pairs[block.pair] - own) / np.maximum(seen, 1)
-    alone = (words[block.word] - own) / max(tokens - 1, 1)
+    alone = (words[block.word] - own) / max(tokens - deleted, 1)
     return bucket, np.stack([after, alone, np.full(len(after), 1 / (distinct + 1))])
 
 
@@ -187,9 +188,10 @@ def learn_weights(histogram: dict[tuple[int, int, int], int], uniform: float, ro
 
     ``histogram`` counts held-out tokens by bucket and the steps of their
     first two probabilities (-1: zero). Buckets without tokens share the
-    weights of all.
+    weights of all. After a context never seen, no word is likelier than by
+    itself, so the first estimate has no weight there.
     """
-    weights = np.full((BUCKETS, 3), 1 / 3)
+    weights = without_context(np.full((BUCKETS, 3), 1 / 3))
     if not histogram:
         return weights
     keys, counts = np.array(list(histogram)), np.array(list(histogram.values()), np.float64)
@@ -200,10 +202,16 @@ def learn_weights(histogram: dict[tuple[int, int, int], int], uniform: float, ro
         share *= (counts / share.sum(axis=1))[:, None]
         by_bucket = np.stack([np.bincount(keys[:, 0], s, BUCKETS) for s in share.T], axis=1)
         prior = by_bucket.sum(axis=0) / by_bucket.sum()  # one token's worth, which also keeps every weight above 0
-        weights = (by_bucket + prior) / (by_bucket.sum(axis=1, keepdims=True) + 1)
+        weights = without_context((by_bucket + prior) / (by_bucket.sum(axis=1, keepdims=True) + 1))
     return weights
 
 
+def without_context(weights: np.ndarray) -> np.ndarray:
+    """The weights with those of unseen contexts shared among the estimates that need no context."""
+    weights[UNSEEN, 0] = 0
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
 def _judge(batches: Iterator[pa.RecordBatch], make) -> Iterator[pa.RecordBatch]:
     """Call ``make(table, block, word counts, pair counts)`` for rows (block, data, answers)."""
     for batch in batches:
