@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.operators.groups import linked_groups
+from tickerlens.operators.neighbours import nearest_profiles
 from tickerlens.operators.similarity import (
     DEFAULT_CELL_CAPACITY,
     label_pairs,
@@ -174,6 +175,11 @@ def similar_groups(prices: DataFrame, year: int = 2017, tolerance: float = 0.5)
     return linked_groups(profile_pairs(prices, year, tolerance)).toDF("ticker", "group_ticker", "group_size")
 
 
+def closest_tickers(prices: DataFrame, year: int = 2017, count: int = 10) -> DataFrame:
+    """The ``count`` tickers that moved most like each: ``ticker, neighbour_rank, neighbour, distance``."""
+    return nearest_profiles(year_profiles(prices, year), count)
+
+
 def pair_streaks(prices: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """Runs of consecutive years in which a pair was similar: ``ticker_a, ticker_b, first_year, last_year, years``.
 
@@ -200,6 +206,7 @@ def pairs_by_tolerance(prices: DataFrame, tolerances: Sequence[float], year: int
 
 __all__ = [
     "MONTH_EDGE_DAYS",
+    "closest_tickers",
     "month_matches",
     "pair_streaks",
     "pairs_by_tolerance",

@@ -207,6 +207,11 @@ def similar_ticker_groups(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.similar_groups(_quotes(spark, folder))
 
 
+def closest_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten tickers that moved most like each in 2017, also where no similar pair exists."""
+    return pairs.closest_tickers(_quotes(spark, folder))
+
+
 def similar_pair_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """How many years in a row each similar pair stayed similar."""
     return pairs.pair_streaks(_quotes(spark, folder))
