@@ -22,29 +22,49 @@ from tickerlens.llm.toxicity import TOXIC_FROM, fit_toxicity
 from tickerlens.llm.words import stored
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` as its text and one column of all others, so that no name clashes with what a stage adds."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("others"), "text")
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows made by ``_set_aside``."""
+    return rows.select([F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_score(docs, model.score).where(F.col("score") < TOXIC_FROM).select(docs.columns)
+    return _restored(with_score(_set_aside(docs), model.score).where(F.col("score") < TOXIC_FROM), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    kept = similar_texts(docs, "doc_id", "text").where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of similar ones.
+
+    Where ids are NULL or repeated, rows are numbered instead, and the one with
+    the smallest number stays.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    number = F.col("doc_id") if rows == ids else F.monotonically_increasing_id()
+    numbered = docs.select(F.struct("*").alias("document"), "text", number.cast("long").alias("number"))
+    if rows != ids:
+        numbered = stored(numbered, "numbered-documents")  # numbers could change if they were made again
+    kept = similar_texts(numbered, "number", "text").where("number = class_id").select("number")
+    return numbered.join(kept, "number", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where("n_hit = 0").select(docs.columns)
+    found = find_contamination(_set_aside(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _restored(found.where("n_hit = 0"), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    spans = find_personal_data(docs).select("doc_id", "spans")
-    clean = docs.join(spans, "doc_id").withColumn("text", redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = find_personal_data(docs.select(F.struct("*").alias("document"), "text"), "document")
+    text = redact(F.col("document")["text"], F.col("spans"))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.select([new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
