@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from tickerlens.llm import quality
 from tickerlens.llm.interpolation import Block, estimates, interpolated_scores, learn_weights, pack, unpack
 from tickerlens.llm.labelled import sample_texts, with_score
 from tickerlens.llm.quality import QualityModel
@@ -42,6 +43,15 @@ def test_quality_on_held_out_texts():
     assert QualityModel([], np.zeros(0, int)).score(pa.array(["a"])).tolist() == [1]
 
 
+def test_quality_of_a_long_text_is_the_same_however_it_is_cut(monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randint(0, 99)}" for _ in range(size)) for size in (1, 50, 20_000)]
+    model = QualityModel(texts, np.array([0, 1, 1]))
+    whole = model.score(pa.array(texts))
+    monkeypatch.setattr(quality, "HALVES_AT_ONCE", 3)
+    assert np.allclose(model.score(pa.array(texts)), whole, atol=1e-6)
+
+
 def test_sample_leaves_out_the_held_out_fold_and_empty_tables_work(spark):
     docs = spark.createDataFrame([(i, f"t{i}") for i in range(50)] + [(50, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2 if i % 7 else None) for i in range(51)], "doc_id long, toxic int")

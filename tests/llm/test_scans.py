@@ -98,6 +98,17 @@ def test_passages_match_a_plain_search_in_any_script(spark):
         assert found[doc] == (len(own), len(hit), sorted(seen))
 
 
+def test_large_benchmarks_are_searched_in_parts_with_the_same_result(spark):
+    rng = random.Random(12)
+    items = [(i, " ".join(rng.choice("àbcх ") for _ in range(rng.randint(0, 14)))) for i in range(40)] + [(None, "b b b"), (40, None)]
+    texts = ["; ".join(rng.choice("àBcх ") for _ in range(60)) for _ in range(30)] + [None, ""]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, item_ids string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = find_contamination(docs, benchmark).orderBy("doc_id").collect()
+    assert find_contamination(docs, benchmark, part_bytes=200).orderBy("doc_id").collect() == whole
+    assert 0 < sum(r["n_hit"] for r in whole) < sum(r["n_words"] for r in whole)
+
+
 def test_places_of_a_phrase_in_a_very_long_text():
     """Made up: a text of 10 MB that is nearly all phrases; counting from its start each time would take hours."""
     plain = " voilà " + "mit license " * 800_000

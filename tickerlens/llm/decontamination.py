@@ -8,12 +8,15 @@ once, and its matches are mapped back to places in the original text.
 NULL and empty texts have no words: such an item has no pattern and such a
 document no match. Items with equal texts or equal ids are all reported; an item
 with a NULL id marks words but isn't listed. Benchmarks of more than
-AUTOMATON_WORDS words are searched with several automata, one after another.
+AUTOMATON_WORDS words are searched with several automata, one after another, and those
+of more than BENCHMARK_BYTES in parts, one pass over the documents for each.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlens.llm.words import count_words, plain_words
+from tickerlens.llm.words import count_words, plain_words, stored
 
 WINDOW_WORDS = 10
 AUTOMATON_WORDS = 50_000
-BENCHMARK_BYTES = 200 << 20
+BENCHMARK_BYTES = 200 << 20  # of text that a pass holds in memory
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
@@ -81,16 +84,35 @@ def original_spans(text: str, hit: np.ndarray) -> list[dict]:
     return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in edges.reshape(-1, 2).tolist()]
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+def mark_passages(text: str, passages: list[dict], hit: np.ndarray) -> None:
+    """Set ``hit`` for each word inside passages that ``original_spans`` gave."""
+    places = [match.start() for match in WORD.finditer(text)] if passages else []
+    for passage in passages:
+        hit[bisect_left(places, passage["start"]) : bisect_left(places, passage["end"])] = True
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", part_bytes: int = BENCHMARK_BYTES
+) -> DataFrame:
     """``docs`` with the benchmark passages that each text holds.
 
     ``benchmark`` has item_id and text. Adds n_words, n_hit (words inside a
     passage), item_ids (ascending as strings) and passages (start and end in
-    the original text), replacing columns of these names.
+    the original text), replacing columns of these names. Benchmarks of more
+    than about ``part_bytes`` of text are searched in parts.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search it in parts of {BENCHMARK_BYTES} at most")
+    parts = math.ceil(size / part_bytes)
+    if parts <= 1:
+        return _search(docs, benchmark, text_column)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    for number in range(parts):
+        docs = stored(_search(docs, benchmark.where(part == number), text_column, go_on=number > 0), "benchmark-passages")
+    return docs
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, text_column: str, go_on: bool = False) -> DataFrame:
+    """One pass of ``find_contamination``; with ``go_on``, what earlier passes found is added to."""
     items = [tuple(row) for row in benchmark.select("item_id", "text").collect()]
     added = "n_words long, n_hit long, item_ids array<string>, passages array<struct<start: long, end: long>>"
     new = StructType.fromDDL(added)
@@ -105,9 +127,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = None
         for batch in batches:
+            earlier = batch.select(["item_ids", "passages"]).to_pylist() if go_on else []
+            batch = batch.select(kept)
             texts = batch.column(kept.index(text_column)).to_pylist()
             plain = [plain_words(text) for text in texts]
             hits = [(np.zeros(max(0, count_words(p)), bool), set()) for p in plain]
+            for text, before, (hit, found) in zip(texts, earlier, hits, strict=False):
+                mark_passages(text, before["passages"], hit)
+                found.update(before["item_ids"])
             automata = one or build_automata(items)
             made = 0
             for automaton in automata:
@@ -120,8 +147,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
                 {
                     "n_words": len(hit),
                     "n_hit": int(hit.sum()),
-                    "item_ids": sorted(str(item) for item in found if item is not None),
-                    "passages": original_spans(text, hit) if found else [],
+                    "item_ids": sorted({str(item) for item in found if item is not None}),
+                    "passages": original_spans(text, hit) if hit.any() else [],
                 }
                 for text, (hit, found) in zip(texts, hits, strict=True)
             ]
@@ -129,7 +156,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*kept, *new.names])
 
     schema = StructType([docs.schema[c] for c in kept] + new.fields)
-    return docs.select(*kept).mapInArrow(search, schema)
+    return docs.select(*kept, *(["item_ids", "passages"] if go_on else [])).mapInArrow(search, schema)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ GOOD_FROM = 0.3
 SLICE_BYTES = 128 << 10
 CHANNELS, WIDTH, STRIDE, FILTERS = 4, 12, 2, 32
 HALF_CHUNK = 128  # windows; a chunk is two neighbouring halves, so each half is in two chunks
+HALVES_AT_ONCE = 1024  # which bounds memory however long a text is
 STEPS, BATCH_BYTES, RATE = 400, 64 << 10, 6e-3
 
 
@@ -55,15 +56,30 @@ class QualityModel:
         starts = np.repeat(padded_at - first[:-1] * STRIDE, counts) + np.arange(first[-1]) * STRIDE
         return padded, starts, first
 
-    def _forward(self, data: np.ndarray, offsets: np.ndarray):
+    def _peaks(self, padded: np.ndarray, starts: np.ndarray, half_at: np.ndarray, places: bool):
+        """Every filter's strongest answer in each half and, with ``places``, where the first window that gave it starts."""
+        ends = np.append(half_at[1:], len(starts))
+        peaks = np.empty((len(half_at), FILTERS), np.float32)
+        windows = np.empty((len(half_at), FILTERS), np.int64) if places else None
+        for a in range(0, len(half_at), HALVES_AT_ONCE):
+            b = min(a + HALVES_AT_ONCE, len(half_at))
+            own, at = starts[half_at[a] : ends[b - 1]], half_at[a:b] - half_at[a]
+            embedded = self.parts["bytes"][padded[own[0] : own[-1] + WIDTH]]
+            view = np.lib.stride_tricks.sliding_window_view(embedded.reshape(-1), WIDTH * CHANNELS)[::CHANNELS]
+            answers = view[own - own[0]] @ self.parts["filters"]
+            peaks[a:b] = np.maximum.reduceat(answers, at, axis=0)
+            if places:
+                reached = answers == np.repeat(peaks[a:b], ends[a:b] - half_at[a:b], axis=0)
+                first = np.minimum.reduceat(np.where(reached, np.arange(len(own))[:, None], len(own)), at, axis=0)
+                windows[a:b] = own[first]
+        return peaks, windows
+
+    def _forward(self, data: np.ndarray, offsets: np.ndarray, training: bool = False):
         padded, starts, first = self._windows(data, offsets)
-        embedded = self.parts["bytes"][padded]
-        view = np.lib.stride_tricks.sliding_window_view(embedded.reshape(-1), WIDTH * CHANNELS)[::CHANNELS]
-        answers = view[starts] @ self.parts["filters"]
         halves = -(-np.diff(first) // HALF_CHUNK)
         first_half = np.concatenate([[0], np.cumsum(halves)])
         half_at = np.repeat(first[:-1] - first_half[:-1] * HALF_CHUNK, halves) + np.arange(first_half[-1]) * HALF_CHUNK
-        peaks = np.maximum.reduceat(answers, half_at, axis=0)
+        peaks, strongest = self._peaks(padded, starts, half_at, training)
         # A text's last half has no neighbour and is a chunk of its own.
         after = np.minimum(np.arange(len(peaks)) + 1, np.repeat(first_half[1:], halves) - 1)
         chunks = np.maximum(np.maximum(peaks, peaks[after]) + self.parts["bias"], 0)
@@ -71,12 +87,12 @@ class QualityModel:
         most = np.maximum.reduceat(chunks, first_half[:-1], axis=0)
         pooled = np.concatenate([mean, most], axis=1)
         chance = 1 / (1 + np.exp(-np.clip(pooled @ self.parts["output"] + self.parts["offset"], -30, 30)))
-        return chance, (padded, starts, answers, half_at, peaks, after, halves, first_half, chunks, most, pooled, view)
+        return chance, (padded, strongest, peaks, after, halves, first_half, chunks, most, pooled)
 
     def _slopes(self, data: np.ndarray, offsets: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> dict:
         """The slope of the weighted log loss in every parameter."""
-        chance, kept = self._forward(data, offsets)
-        padded, starts, answers, half_at, peaks, after, halves, first_half, chunks, most, pooled, view = kept
+        chance, kept = self._forward(data, offsets, training=True)
+        padded, window, peaks, after, halves, first_half, chunks, most, pooled = kept
         error = ((chance - labels) * weights).astype(np.float32)
         back = error[:, None] * self.parts["output"]
         text = np.repeat(np.arange(len(labels)), halves)
@@ -88,12 +104,10 @@ class QualityModel:
         from_next = peaks[after] > peaks
         by_half = np.where(from_next, 0, slope)
         np.add.at(by_half, after, np.where(from_next, slope, 0))
-        sizes = np.diff(np.append(half_at, len(answers)))
-        places = np.where(answers == np.repeat(peaks, sizes, axis=0), np.arange(len(answers))[:, None], len(answers))
-        window = starts[np.minimum.reduceat(places, half_at, axis=0)]
-        inputs = view[window]
+        seen = padded[window[:, :, None] + np.arange(WIDTH)]
+        inputs = self.parts["bytes"][seen].reshape(*window.shape, WIDTH * CHANNELS)
         spread = by_half[:, :, None] * self.parts["filters"].T[None]
-        touched = padded[window[:, :, None] + np.arange(WIDTH)].ravel()
+        touched = seen.ravel()
         spread = spread.reshape(-1, CHANNELS)
         return {
             "bytes": np.stack([np.bincount(touched, spread[:, c], 256) for c in range(CHANNELS)], axis=1),
