@@ -49,6 +49,7 @@ def test_personal_data_spans_and_redaction(spark):
         3: f'token = "{secret}"',
         4: None,
         5: "1." * 20_000 + "a" * 50_000,
+        6: f'secret: "{secret * 20}"',
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = find_personal_data(docs)
@@ -57,6 +58,7 @@ def test_personal_data_spans_and_redaction(spark):
     assert named[1] == [("email", ".x@mail.example.org"), ("ip", "10.0.0.255")]
     assert named[2] == [("card", "4111 1111 1111 1111"), ("phone", "+1 (132) 555-1352")]
     assert named[3] == [("secret", secret)] and rows[3]["fixed"] == [] and named[4] == []
+    assert named[6] == [("secret", secret * 20)]
     clean = docs.join(found, "doc_id").select("doc_id", redact(F.col("text"), F.col("spans")).alias("t")).where("doc_id < 5")
     assert dict(clean.collect())[3] == 'token = "[secret]"'
     assert find_personal_data(docs.limit(0)).count() == 0
