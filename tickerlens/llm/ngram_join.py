@@ -128,12 +128,23 @@ def _meeting(sides: np.ndarray) -> np.ndarray:
     return meet
 
 
+def _last_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (id, tokens) with only the last byte of each token.
+
+    Equal tokens stay equal, so no similar texts are missed; of different
+    ones, one in 256 looks equal.
+    """
+    for batch in batches:
+        short = token_matrix(batch.column(1)).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in short], pa.binary())], ["id", "tokens"])
+
+
 def _likely_links(limit: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (task, id, side, tokens) to links (a, b) that connect what looks similar in each task."""
+        """Rows (task, id, side, last bytes of tokens) to links (a, b) that connect what looks similar in each task."""
         for batch, bounds in whole_groups(batches):
             ids, sides = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            tokens, found = token_matrix(batch.column(3)), []
+            tokens, found = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, TOKENS), []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 own = tokens[a:b]
                 alike = np.stack([(own == row).sum(axis=1) for row in own]) >= limit * TOKENS
@@ -231,7 +242,7 @@ def similar_texts(docs: DataFrame, id_column: str, text_column: str, similarity:
     limit = similarity - 3 * math.sqrt(similarity * (1 - similarity) / TOKENS)
     likely = (
         _in_blocks(buckets, "path", "size", TOKEN_BLOCK_ROWS)
-        .join(tokens, "id")
+        .join(tokens.select("id", "tokens").mapInArrow(_last_bytes, "id long, tokens binary"), "id")
         .select("task", "id", "side", "tokens")
         .repartition("task")
         .sortWithinPartitions("task")
