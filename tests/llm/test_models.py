@@ -103,6 +103,18 @@ def test_language_model_gives_probabilities_after_seen_and_unseen_contexts():
         assert math.isclose(mixed[asked.first[:-1] + 1].sum(), 1, rel_tol=1e-9)
 
 
+def test_pairs_with_equal_hashes_keep_estimates_below_one():
+    block = Block(pa.array(["rare word", "word word"]), np.ones(2, bool))
+    words = np.bincount(block.word, minlength=len(block.words))
+    pairs = np.bincount(block.pair, minlength=len(block.pairs))
+    for deleted in (True, False):
+        # Each pair's count also has 1,000 of another pair with the same hash.
+        _, chance = estimates(block, words, pairs + 1000, 2, len(block.word), len(block.words) - 1, deleted)
+        assert (chance >= 0).all() and (chance <= 1).all()
+        if deleted:
+            assert chance[0, 1] == 0  # "rare" was seen once, so nothing is known to follow it
+
+
 def test_requests_name_only_shards_with_keys():
     block = Block(pa.array(["a b c", "d e"]), np.ones(2, bool))
     rows = list(block.requests(10_000_000))

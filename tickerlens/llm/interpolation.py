@@ -172,14 +172,18 @@ def estimates(block: Block, words: np.ndarray, pairs: np.ndarray, starts: int, t
 
     ``words`` and ``pairs`` are the counts that the block asked for,
     ``starts`` the number of training texts. With ``deleted``, a training
-    token is taken out of the counts first.
+    token is taken out of the counts first. Pairs whose hashes are equal have
+    one count together, so a pair counts at most as often as its context and
+    its word; without that, its estimate could exceed 1.
     """
     own = (block.training & deleted).astype(np.int64)
     begin = block.words == BEGIN
-    seen = np.where(begin, starts, words)[block.context] - own
+    context, word = np.where(begin, starts, words)[block.context], words[block.word]
+    pair = np.minimum(pairs[block.pair], np.minimum(context, word))
+    seen = context - own
     bucket = np.where(seen > 0, np.minimum(np.log2(np.maximum(seen, 0) + 1).astype(np.int64) // 2 + 1, BUCKETS - 1), UNSEEN)
-    after = (pairs[block.pair] - own) / np.maximum(seen, 1)
-    alone = (words[block.word] - own) / max(tokens - deleted, 1)
+    after = (pair - own) / np.maximum(seen, 1)
+    alone = (word - own) / max(tokens - deleted, 1)
     return bucket, np.stack([after, alone, np.full(len(after), 1 / (distinct + 1))])
 
 
