@@ -78,6 +78,21 @@ def test_month_merge_rewrites_only_touched_months(spark, workdir, market, monkey
     assert rows_of(refresh.read_prices_by_month(spark, table)) == merged and len(merged) == 7
 
 
+def test_month_merge_compares_only_rows_of_landed_days(spark, workdir, monkeypatch):
+    table, feed, compared = f"{workdir}/by-month", f"{workdir}/feed.parquet", []
+    again = [bar("AA", "2018-01-02", 5)] * 2 + [bar(None, "2018-01-02", 6)] + [bar("AA", "2018-01-03", 7)] * 2 + [bar(None, "2018-01-03", 8)]
+    refresh.store_prices_by_month(spark.createDataFrame([*again, bar("BB", "2018-01-02", 9), ("AA", *bar("AA", "2018-01-02", 5)[1:7], None)], PRICES), table)
+    spark.createDataFrame([(1, "AA,1,20,1,1,1,1,2018-01-02"), (2, "CC,1,30,1,1,1,1,2018-01-02")], "seq long, line string").write.parquet(feed)
+    upsert = refresh.upsert
+    monkeypatch.setattr(refresh, "upsert", lambda rows, *others: compared.extend(rows.collect()) or upsert(rows, *others))
+    account = rows_of(refresh.price_table_month_merge_job(spark, table, feed))
+    assert {row["date"].day for row in compared} == {2} and len(compared) == 4
+    assert account == [(2018, 1, 7, 7, 1, 1, True), (None, None, 1, 1, 0, 0, False)]
+    merged = [(r["ticker"], r["date"] and r["date"].day, r["close"]) for r in refresh.read_prices_by_month(spark, table).collect()]
+    kept = [("AA", 3, 7.0), ("AA", 3, 7.0), (None, 3, 8.0), (None, 2, 6.0), ("BB", 2, 9.0), ("AA", None, 5.0)]
+    assert sorted(merged, key=repr) == sorted([*kept, ("AA", 2, 20.0), ("CC", 2, 30.0)], key=repr)
+
+
 def test_yearly_figures_equal_a_full_rebuild(spark, workdir, market):
     inputs = (market["prices"], market["companies"], market["feed"], market["updates"])
     found = {(r["ticker"], r["year"]): r for r in refresh.ticker_year_refresh_job(spark, *inputs, f"{workdir}/years").collect()}

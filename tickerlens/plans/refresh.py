@@ -187,9 +187,14 @@ def price_table_month_merge_job(spark: SparkSession, table: str, feed_path: str)
     keys, period = ["ticker", "date"], ["year", "month"]
     if touched:
         before = read_prices_by_month(spark, table, touched)
-        added = _store_by(_with_month(upsert(before, landed, keys)), table, period)
+        # Landed rows replace only rows of their own days, so no others are shuffled to be compared.
+        # However large the tables are, a list of days stays small enough to broadcast.
+        days = F.broadcast(landed.select("date").distinct())
+        same_days, other_days = (before.join(days, "date", how).select(*PRICE_COLUMNS) for how in ("left_semi", "left_anti"))
+        added = _store_by(_with_month(other_days.union(upsert(same_days, landed, keys))), table, period)
         publish(spark, table, added, made_from=version)
-        held = keyed_join(before.select(*keys), landed.select(*keys), keys, "left_semi").distinct()
+        # Each key is compared once, so none is hot and one bucket is enough.
+        held = keyed_join(same_days.select(*keys).distinct(), landed.select(*keys), keys, "left_semi", salt_buckets=1)
     else:
         held = landed.select(*keys)
     months = [_with_month(rows).groupBy(*period).count() for rows in (old, read_prices_by_month(spark, table), held, landed)]
