@@ -111,6 +111,23 @@ def test_a_new_checkpoint_continues_the_tables(spark, workdir):
         assert_rows_match(read(spark, table).collect(), expected(spark))
 
 
+@pytest.mark.parametrize("had_state", [False, True])
+def test_streams_keep_no_state_unless_their_checkpoint_has_some(spark, workdir, monkeypatch, had_state):
+    landing, table, checkpoint = (os.path.join(workdir, n) for n in ("landing", "table", "checkpoint"))
+    top = spark.read.parquet(FEED).agg(F.max("seq")).first()[0]
+    land(spark, landing, top // 2, top)
+    if had_state:
+        monkeypatch.setattr(streams, "folder_exists", lambda *_: True)
+    streams.start_latest_bars(spark, landing, table, checkpoint).awaitTermination()
+    monkeypatch.undo()
+    assert os.path.exists(os.path.join(checkpoint, "state")) == had_state
+    land(spark, landing, 0, top // 2)
+    stream = streams.start_latest_bars(spark, landing, table, checkpoint)
+    stream.awaitTermination()
+    assert bool(stream.lastProgress["stateOperators"]) == had_state
+    assert_rows_match(streams.read_latest_bars(spark, table).collect(), expected_bars(spark))
+
+
 def test_a_new_checkpoint_keeps_bars_whose_files_are_gone(spark, workdir):
     table, top = os.path.join(workdir, "table"), spark.read.parquet(FEED).agg(F.max("seq")).first()[0]
     for part, (lo, hi) in enumerate(((0, top // 2), (top // 2, top))):

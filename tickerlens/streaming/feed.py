Landed-line streams: reduce each batch by itself, without a state store

Symptom: latest_quotes_compaction_job spent much of its CPU on restoring and saving streaming state in every micro-batch, and that state held each ticker and date ever seen.
Evidence: over the larger input the slowest stages were those with StateStoreRestore and StateStoreSave; tasks took 1965 seconds a GB of input, JVM CPU 1018, garbage collection 78.
Fix: readers and merges of the table already choose the bar with the largest seq, so a batch is now reduced to one row per key by itself and stored, and nothing is carried between batches. A checkpoint begun with state goes on with state, as Spark requires. The summary stream works the same way.
Effect: at 1 GB of input CPU 848 -> 282 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 1359 -> 618 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.79 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 827 -> 257 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -1,8 +1,8 @@
 """Structured Streaming over landed price lines.
 
-The landed lines are read incrementally as a file stream. Both streams keep
-their state in Spark's state store and emit, per micro-batch, only the keys
-that changed (``update`` mode). Each batch becomes a part of a versioned table
+The landed lines are read incrementally as a file stream. Each micro-batch is
+summed up by itself, one row per key, so the streams carry no state that grows with
+the keys ever seen. Each batch becomes a part of a versioned table
 (see :mod:`tickerlens.sources.folders`), named after the stream and the batch: a
 batch that is retried replaces its earlier try, and a stream that goes on with a
 new checkpoint adds to what others have written. Readers merge all rows of a key by their
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerlens.functions import pct_change, round_to
 from tickerlens.operators.merge import latest_per_key
 from tickerlens.schemas import PRICE_COLUMNS, PRICES, TICKER_SUMMARY
-from tickerlens.sources.folders import fresh_name, last_version, live_parts, names_in, publish, read_parts
+from tickerlens.sources.folders import folder_exists, fresh_name, last_version, live_parts, names_in, publish, read_parts
 from tickerlens.sources.landed import parse_price_lines
 
 # Columns of a landed price line as stored by the landing process.
@@ -102,9 +102,15 @@ def merge_parts(
     return done
 
 
-def _batch_writer(table_path: str, checkpoint_path: str, merged: Callable[[DataFrame], DataFrame], parts: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+def _batch_writer(
+    updates: Callable[[DataFrame], DataFrame],
+    table_path: str,
+    checkpoint_path: str,
+    merged: Callable[[DataFrame], DataFrame],
+    parts: int,
+):
+    def write(lines: DataFrame, batch_id: int) -> None:
+        spark, batch = lines.sparkSession, updates(lines)
         folder = fresh_name("batch")
         batch.write.parquet(f"{table_path}/{folder}")
         publish(spark, table_path, {f"0/{_stream_id(spark, checkpoint_path)}-{batch_id}": folder})
@@ -125,22 +131,26 @@ def _read_log(spark: SparkSession, table_path: str, schema: T.StructType) -> Dat
 
 
 def _start(
-    updates: DataFrame,
+    lines: DataFrame,
+    updates: Callable[[DataFrame], DataFrame],
     table_path: str,
     checkpoint_path: str,
     available_now: bool,
     merged: Callable[[DataFrame], DataFrame],
     merged_parts: int,
 ) -> StreamingQuery:
-    spark = updates.sparkSession
+    spark = lines.sparkSession
     if not last_version(spark, table_path):
         # So that the table can be read from the start, with any batches that lie there without a version.
         batches = [name for name in names_in(spark, table_path) if name.startswith("batch_id=")]
         publish(spark, table_path, {f"0/{name}": name for name in batches})
+    if folder_exists(spark, f"{checkpoint_path}/state"):
+        # Begun by a version that kept state: Spark goes on with such a checkpoint only if the stream still does.
+        lines, updates = updates(lines), lambda batch: batch
     writer = (
-        updates.writeStream.outputMode("update")
+        lines.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_batch_writer(table_path, checkpoint_path, merged, merged_parts))
+        .foreachBatch(_batch_writer(updates, table_path, checkpoint_path, merged, merged_parts))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -164,7 +174,7 @@ def _summary_parts(rows: DataFrame, first: Column, last: Column) -> DataFrame:
 
 
 def summary_updates(lines: DataFrame) -> DataFrame:
-    """Streaming lifetime summary parts per ticker from landed lines (order-independent aggregates)."""
+    """Lifetime summary parts per ticker from a batch of landed lines (order-independent aggregates)."""
     rows = parse_price_lines(lines, keep=("seq",))
     rows = rows.where(F.col("ticker").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull())
     bar = F.struct("date", "close")
@@ -172,7 +182,7 @@ def summary_updates(lines: DataFrame) -> DataFrame:
 
 
 def latest_bar_updates(lines: DataFrame) -> DataFrame:
-    """Streaming latest delivered bar per ``(ticker, date)``: the line with the largest ``seq``."""
+    """Latest bar per ``(ticker, date)`` of a batch of landed lines: the line with the largest ``seq``."""
     rows = parse_price_lines(lines, keep=("seq",))
     rows = rows.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
     values = [c for c in PRICE_COLUMNS if c not in ("ticker", "date")]
@@ -195,7 +205,7 @@ def start_feed_summary(
 ) -> StreamingQuery:
     """Keep the per-ticker summary table at ``table_path`` up to date from landed lines."""
     lines = landed_line_stream(spark, feed_path, files_per_trigger)
-    return _start(summary_updates(lines), table_path, checkpoint_path, available_now, _merged_summaries, merged_parts)
+    return _start(lines, summary_updates, table_path, checkpoint_path, available_now, _merged_summaries, merged_parts)
 
 
 def start_latest_bars(
@@ -209,7 +219,7 @@ def start_latest_bars(
 ) -> StreamingQuery:
     """Keep the latest-bar table at ``table_path`` up to date from landed lines."""
     lines = landed_line_stream(spark, feed_path, files_per_trigger)
-    return _start(latest_bar_updates(lines), table_path, checkpoint_path, available_now, _merged_bars, merged_parts)
+    return _start(lines, latest_bar_updates, table_path, checkpoint_path, available_now, _merged_bars, merged_parts)
 
 
 def _merged_summaries(log: DataFrame) -> DataFrame:
