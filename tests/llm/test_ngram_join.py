@@ -2,8 +2,10 @@
 
 import random
 
-from tickerlens.llm.graphs import connected_groups
-from tickerlens.llm.ngram_join import runs_needed, similar_texts
+import numpy as np
+
+from tickerlens.llm.graphs import connected_groups, smallest_linked
+from tickerlens.llm.ngram_join import TOKENS, runs_needed, similar_texts, smallest_alike
 
 
 def shingle_set(text):
@@ -43,6 +45,33 @@ def test_join_matches_brute_force_on_large_groups_of_copies(spark):
     assert found == expected([(i, (t or "").replace(".", "")) for i, t in rows])
 
 
+class Counted(np.ndarray):
+    """Tokens that note how many rows they are compared with."""
+
+    compared = []
+
+    def __eq__(self, other):
+        self.compared.append(len(self))
+        return np.asarray(self) == np.asarray(other)
+
+
+def test_near_copies_are_not_all_compared_with_each_other():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 256, (3, TOKENS), dtype=np.uint8)
+    for sides in (np.full(900, 2), rng.integers(0, 2, 900)):
+        # One group of near copies; three groups, at most every two rows once; and rows linked only over others.
+        for groups, changed, most in ((1, 0.05, 20 * 900), (3, 0.05, 450 * 900), (3, 0.3, 450 * 900)):
+            tokens = np.where(rng.random((900, TOKENS)) < changed, rng.integers(0, 256, (900, TOKENS), dtype=np.uint8), base[np.arange(900) % groups])
+            ids = rng.permutation(9000)[:900]
+            meet = (sides[:, None] != sides[None, :]) | (sides[:, None] == 2)
+            linked = np.stack([(tokens == row).sum(axis=1) for row in tokens]) >= 80
+            Counted.compared.clear()
+            found = smallest_alike(tokens.view(Counted), sides, ids, 80)
+            assert (found == smallest_linked(linked & meet, ids)).all()
+            assert 0 < sum(Counted.compared) < most
+    assert smallest_alike(tokens[:1], sides[:1], ids[:1], 80).tolist() == ids[:1].tolist()
+
+
 def test_empty_table_and_recall(spark):
     assert similar_texts(spark.createDataFrame([], "doc long, body string"), "doc", "body").count() == 0
     assert runs_needed(recall=0.999) > runs_needed(recall=0.9) >= 1

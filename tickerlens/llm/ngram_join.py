@@ -139,6 +139,30 @@ def _last_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in short], pa.binary())], ["id", "tokens"])
 
 
+def smallest_alike(tokens: np.ndarray, sides: np.ndarray, ids: np.ndarray, least: float) -> np.ndarray:
+    """For each row, the smallest id that steps between rows with ``least`` equal tokens lead to.
+
+    A row is compared only with those that no step has reached yet: where all are
+    near copies, that is about one comparison a row, and never more than one for
+    every two rows.
+    """
+    lowest, left = ids.copy(), np.argsort(ids)
+    own = tokens[left]
+    while len(left) > 1:
+        start = ids[left[0]]
+        reached, left, own = [left[0]], left[1:], own[1:]
+        while reached and len(left):
+            row = reached.pop()
+            alike = (own == tokens[row]).sum(axis=1) >= least
+            if sides[row] != 2:
+                alike &= sides[left] != sides[row]
+            if alike.any():
+                lowest[left[alike]] = start
+                reached.extend(left[alike])
+                left, own = left[~alike], own[~alike]
+    return lowest
+
+
 def _likely_links(limit: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows (task, id, side, last bytes of tokens) to links (a, b) that connect what looks similar in each task."""
@@ -146,9 +170,7 @@ def _likely_links(limit: float):
             ids, sides = batch.column(1).to_numpy(), batch.column(2).to_numpy()
             tokens, found = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, TOKENS), []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                own = tokens[a:b]
-                alike = np.stack([(own == row).sum(axis=1) for row in own]) >= limit * TOKENS
-                lowest = smallest_linked(alike & _meeting(sides[a:b]), ids[a:b])
+                lowest = smallest_alike(tokens[a:b], sides[a:b], ids[a:b], limit * TOKENS)
                 keep = lowest != ids[a:b]
                 found.append(np.stack([ids[a:b][keep], lowest[keep]]))
             a, b = np.concatenate(found, axis=1)
